@@ -25,7 +25,7 @@ def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     """Every snapshot cleaned as the silver customers are, keeping its date."""
     declared = L.apply_declared(snapshots, S.CUSTOMERS, "customers", keep=("snapshot_date",))
     cleaned = silver.clean_customer_columns(declared, keep=("snapshot_date",))
-    return cleaned.where(silver._passes(silver.CUSTOMER_RULES)).distinct()
+    return cleaned.where(silver.passes(silver.customer_rules())).distinct()
 
 
 def keyed_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -18,13 +18,15 @@ from strata.operators.cleaning import first_failure, non_blank, not_null, positi
 
 # ---------------------------------------------------------------- customers
 
-CUSTOMER_RULES: list[tuple[str, Column]] = [
-    ("missing_customer_id", non_blank("CustomerID")),
-    ("missing_company_name", non_blank("CompanyName")),
-]
+def customer_rules() -> list[tuple[str, Column]]:
+    """Rules a customer row must pass, in the order they are reported."""
+    return [
+        ("missing_customer_id", non_blank("CustomerID")),
+        ("missing_company_name", non_blank("CompanyName")),
+    ]
 
 
-def _passes(rules) -> Column:
+def passes(rules) -> Column:
     cond = F.lit(True)
     for _, ok in rules:
         cond = cond & ok
@@ -38,12 +40,12 @@ def clean_customer_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
 def silver_customers_from(raw: DataFrame) -> DataFrame:
     """Trimmed customers with an ID and a company name, whole-row duplicates removed."""
-    return clean_customer_columns(raw).where(_passes(CUSTOMER_RULES)).distinct()
+    return clean_customer_columns(raw).where(passes(customer_rules())).distinct()
 
 
 def quarantine_customers_from(raw: DataFrame) -> DataFrame:
     """Raw customer rows that cleaning rejects, as delivered, with the failed rule."""
-    return raw.select(*S.CUSTOMER_COLUMNS, first_failure(CUSTOMER_RULES).alias("reason")).where(
+    return raw.select(*S.CUSTOMER_COLUMNS, first_failure(customer_rules()).alias("reason")).where(
         F.col("reason").isNotNull()
     )
 
@@ -52,11 +54,13 @@ def quarantine_customers_from(raw: DataFrame) -> DataFrame:
 
 ORDER_TRIMMED = ["CustomerID", "ShipName", "ShipAddress", "ShipCity", "ShipRegion", "ShipPostalCode", "ShipCountry"]
 
-ORDER_RULES: list[tuple[str, Column]] = [
-    ("missing_order_id", not_null("OrderID")),
-    ("missing_customer_id", non_blank("CustomerID")),
-    ("bad_order_date", try_date("OrderDate").isNotNull()),
-]
+def order_rules() -> list[tuple[str, Column]]:
+    """Rules an order row must pass, in the order they are reported."""
+    return [
+        ("missing_order_id", not_null("OrderID")),
+        ("missing_customer_id", non_blank("CustomerID")),
+        ("bad_order_date", try_date("OrderDate").isNotNull()),
+    ]
 
 
 def clean_order_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -76,7 +80,7 @@ def clean_order_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
 def valid_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned order rows that pass every rule, duplicates kept."""
-    return clean_order_columns(raw.where(_passes(ORDER_RULES)), keep)
+    return clean_order_columns(raw.where(passes(order_rules())), keep)
 
 
 def silver_orders_from(raw: DataFrame) -> DataFrame:
@@ -86,7 +90,7 @@ def silver_orders_from(raw: DataFrame) -> DataFrame:
 def quarantine_orders_from(raw: DataFrame) -> DataFrame:
     """Rejected order rows as delivered, with file, landing time and first failed rule."""
     return raw.select(
-        *S.ORDER_COLUMNS, "source_file", "landed_at", first_failure(ORDER_RULES).alias("reason")
+        *S.ORDER_COLUMNS, "source_file", "landed_at", first_failure(order_rules()).alias("reason")
     ).where(F.col("reason").isNotNull())
 
 
@@ -113,15 +117,17 @@ def silver_orders_latest_from(raw_with_landing: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------- order lines
 
-ORDER_LINE_RULES: list[tuple[str, Column]] = [
-    ("missing_order_id", not_null("OrderID")),
-    ("missing_product_id", not_null("ProductID")),
-    ("non_positive_quantity", positive("Quantity")),
-]
+def order_line_rules() -> list[tuple[str, Column]]:
+    """Rules an order line must pass, in the order they are reported."""
+    return [
+        ("missing_order_id", not_null("OrderID")),
+        ("missing_product_id", not_null("ProductID")),
+        ("non_positive_quantity", positive("Quantity")),
+    ]
 
 
 def valid_order_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    return raw.where(_passes(ORDER_LINE_RULES)).select(*S.ORDER_DETAIL_COLUMNS, *keep)
+    return raw.where(passes(order_line_rules())).select(*S.ORDER_DETAIL_COLUMNS, *keep)
 
 
 def silver_order_details_from(raw: DataFrame) -> DataFrame:
@@ -131,5 +137,5 @@ def silver_order_details_from(raw: DataFrame) -> DataFrame:
 
 def quarantine_order_lines_from(raw: DataFrame) -> DataFrame:
     return raw.select(
-        *S.ORDER_DETAIL_COLUMNS, "source_file", "landed_at", first_failure(ORDER_LINE_RULES).alias("reason")
+        *S.ORDER_DETAIL_COLUMNS, "source_file", "landed_at", first_failure(order_line_rules()).alias("reason")
     ).where(F.col("reason").isNotNull())
