@@ -42,12 +42,15 @@ def dim_product_from(raw_products: DataFrame, raw_categories: DataFrame) -> Data
     )
 
 
-def fact_from(lines: DataFrame, orders: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def fact_from(
+    lines: DataFrame, orders: DataFrame, extra: tuple[str, ...] = (), line_extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Join clean lines to order rows on OrderID and compute the line amount.
 
     Every pair of a line and an order row with equal OrderID gives a row, so
     repeated order versions multiply lines.  ``extra`` order columns are
-    carried along for reports that need more order attributes.  The
+    carried along for reports that need more order attributes, and
+    ``line_extra`` line columns likewise.  The
     shuffle join is left to the planner; a hot OrderID is split by the
     adaptive skew-join handling rather than landing in one task.
     """
@@ -66,4 +69,5 @@ def fact_from(lines: DataFrame, orders: DataFrame, extra: tuple[str, ...] = ())
         "ShipCity",
         "ShipCountry",
         *extra,
+        *line_extra,
     )
