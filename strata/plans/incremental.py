@@ -209,14 +209,17 @@ def _default_store(spark: SparkSession, name: str) -> str:
 # ------------------------------------------------------------- sales fact
 
 
-def apply_sales_batch(store: Store, new_orders: DataFrame | None, new_lines: DataFrame | None, buckets: Buckets) -> None:
+def apply_sales_batch(
+    store: Store, new_orders: DataFrame | None, new_lines: DataFrame | None, buckets: Buckets
+) -> DataFrame | None:
     """Merge new valid orders and lines, then rebuild the fact of touched buckets.
 
     ``new_orders`` holds valid cleaned orders with landed_at; ``new_lines``
     valid lines with ``arrival``.  Lines whose order has not landed stay in
     the line state and enter the fact when the order arrives; a newer order
     version rewrites the fact rows of its order; a resent line is absorbed
-    by the distinct line state.
+    by the distinct line state.  Returns the rebuilt fact rows of the
+    touched buckets (with ``arrival`` and ``bucket``), or None.
     """
     spark = store.spark
     checkpoint_dir(spark)
@@ -226,7 +229,7 @@ def apply_sales_batch(store: Store, new_orders: DataFrame | None, new_lines: Dat
     if new_lines is not None:
         parts.append(new_lines.select(F.col("OrderID")))
     if not parts:
-        return
+        return None
     ids = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     touched = ids.select(buckets.of().alias("bucket")).distinct().checkpoint(eager=True)
 
@@ -261,7 +264,10 @@ def apply_sales_batch(store: Store, new_orders: DataFrame | None, new_lines: Dat
         # Fact rows never disappear (states only grow), so rewriting the
         # touched buckets that have fact rows keeps the whole fact current.
         fact = gold.fact_from(lines.drop("bucket"), orders.drop("bucket"), line_extra=("arrival",))
-        store.overwrite_buckets(fact.withColumn("bucket", buckets.of()), "fact")
+        fact = fact.withColumn("bucket", buckets.of()).checkpoint(eager=True)
+        store.overwrite_buckets(fact, "fact")
+        return fact
+    return None
 
 
 def incremental_fact_load(
