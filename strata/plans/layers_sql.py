@@ -121,3 +121,14 @@ UNION ALL SELECT 'gold', 'v_dim_customer', (SELECT count(*) FROM ({DIM_CUSTOMER}
 UNION ALL SELECT 'gold', 'v_dim_product', (SELECT count(*) FROM ({DIM_PRODUCT}))::BIGINT
 UNION ALL SELECT 'gold', 'v_fact_sales', (SELECT count(*) FROM ({FACT_SALES}))::BIGINT
 """
+
+PERSIST_LAYERS_PARQUET = f"""
+SELECT 'silver.customers_clean' AS relation, (SELECT count(*) FROM ({SILVER_CUSTOMERS}) a)::BIGINT AS row_count,
+  NULL::BIGINT AS partition_count
+UNION ALL SELECT 'silver.orders_clean', (SELECT count(*) FROM ({SILVER_ORDERS}) b)::BIGINT, NULL::BIGINT
+UNION ALL SELECT 'silver.order_details_clean', (SELECT count(*) FROM ({SILVER_ORDER_DETAILS}) c)::BIGINT, NULL::BIGINT
+UNION ALL SELECT 'gold.dim_customer', (SELECT count(*) FROM ({DIM_CUSTOMER}) d)::BIGINT, NULL::BIGINT
+UNION ALL SELECT 'gold.dim_product', (SELECT count(*) FROM ({DIM_PRODUCT}) e)::BIGINT, NULL::BIGINT
+UNION ALL SELECT 'gold.fact_sales', (SELECT count(*) FROM ({FACT_SALES}) f)::BIGINT,
+  (SELECT count(DISTINCT year(OrderDate) * 100 + month(OrderDate)) FROM ({FACT_SALES}) g)::BIGINT
+"""
