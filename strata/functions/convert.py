@@ -66,8 +66,10 @@ def line_amount(quantity: ColumnLike, price: ColumnLike, discount: ColumnLike) -
 def check_width(c: ColumnLike, width: int, label: str) -> Column:
     """Pass text through, failing the job when it is longer than ``width``."""
     col = _col(c)
+    # The byte length is known without scanning the text, and the character
+    # count can only exceed the width when the byte length does.
     return F.when(
-        F.length(col) > width,
+        (F.octet_length(col) > width) & (F.length(col) > width),
         F.raise_error(F.concat(F.lit(f"{label}: text longer than {width} characters: "), col)),
     ).otherwise(col)
 

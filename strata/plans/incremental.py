@@ -3,9 +3,12 @@
 The stored tables are Parquet folders partitioned by an OrderID range
 bucket, ``pmod(OrderID div width, buckets)``.  Orders get their IDs in order
 date order, so a day's batch touches few buckets, and each commit rewrites
-only the touched buckets (dynamic partition overwrite), after pinning the
-merged rows with a reliable checkpoint so the write never reads the folder
-it replaces.
+only the touched buckets (dynamic partition overwrite).  Spark stages the
+new partitions and swaps them in at job commit, after every task has read
+the old files, so a single-table merge may read the folder it replaces.
+When one commit writes several tables that feed each other, the merged
+rows are pinned with reliable checkpoints first, so no write reads files
+an earlier write of the same commit has replaced.
 
 Every merge is idempotent (distinct lines, latest version per order), so a
 batch that is applied twice, or re-applied after a crash before its ledger
@@ -50,16 +53,21 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._known: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether the table has been written (tables are never removed)."""
+        if name in self._known:
+            return True
         try:
             self.spark.read.parquet(self.path(name)).schema
-            return True
         except Exception:
             return False
+        self._known.add(name)
+        return True
 
     def read(self, name: str) -> DataFrame | None:
         return self.spark.read.parquet(self.path(name)) if self.exists(name) else None
@@ -150,7 +158,6 @@ def _touched(store_df: DataFrame | None, touched: DataFrame) -> DataFrame | None
 
 def merge_orders(store: Store, new_valid: DataFrame, buckets: Buckets, table: str = "orders_clean") -> None:
     """Upsert valid order rows into the stored table by OrderID (landed_at wins, ties to new)."""
-    spark = store.spark
     new = new_valid.select(*ORDER_STATE_COLUMNS).withColumn("bucket", buckets.of())
     touched = new.select("bucket").distinct()
     old = _touched(store.read(table), touched)
@@ -158,8 +165,7 @@ def merge_orders(store: Store, new_valid: DataFrame, buckets: Buckets, table: st
     if old is not None:
         rows = rows.unionByName(old.withColumn("_priority", F.lit(0)))
     merged = latest_orders(rows).withColumn("bucket", buckets.of())
-    checkpoint_dir(spark)
-    store.overwrite_buckets(merged.checkpoint(eager=True), table)
+    store.overwrite_buckets(merged, table)
 
 
 def merge_orders_incremental(
@@ -231,7 +237,7 @@ def apply_sales_batch(
     if not parts:
         return None
     ids = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    touched = ids.select(buckets.of().alias("bucket")).distinct().checkpoint(eager=True)
+    touched = ids.select(buckets.of().alias("bucket")).distinct()
 
     # Orders state.
     old_orders = _touched(store.read("orders_state"), touched)
@@ -264,7 +270,9 @@ def apply_sales_batch(
         # Fact rows never disappear (states only grow), so rewriting the
         # touched buckets that have fact rows keeps the whole fact current.
         fact = gold.fact_from(lines.drop("bucket"), orders.drop("bucket"), line_extra=("arrival",))
-        fact = fact.withColumn("bucket", buckets.of()).checkpoint(eager=True)
+        # A join of the two pinned states: recomputing it never touches the
+        # replaced state files.
+        fact = fact.withColumn("bucket", buckets.of())
         store.overwrite_buckets(fact, "fact")
         return fact
     return None
@@ -324,14 +332,21 @@ def stored_fact(store: Store) -> DataFrame:
     return df.select(*S.FACT_COLUMNS)
 
 
-def incremental_fact_load_monthly(spark: SparkSession, root: str) -> DataFrame:
-    """The incremental fact load committing about a month of landing days at a time."""
-    return incremental_fact_load(spark, root, days_per_commit=31)
+CATCH_UP_DAYS_PER_COMMIT = 62
+
+
+def incremental_fact_load_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Catch the stored fact up with every landed day, about two months per commit.
+
+    The ledger still records each landing day; grouping days into fewer
+    commits only saves per-commit overhead and gives the same table.
+    """
+    return incremental_fact_load(spark, root, days_per_commit=CATCH_UP_DAYS_PER_COMMIT)
 
 
-def merge_orders_incremental_monthly(spark: SparkSession, root: str) -> DataFrame:
-    """The order merge committing about a month of landing days at a time."""
-    return merge_orders_incremental(spark, root, days_per_commit=31)
+def merge_orders_incremental_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Catch the stored clean orders up with every landed day, about two months per commit."""
+    return merge_orders_incremental(spark, root, days_per_commit=CATCH_UP_DAYS_PER_COMMIT)
 
 
 __all__ = [
