@@ -174,7 +174,7 @@ def apply_latest_snapshot(spark: SparkSession, snapshots: DataFrame, table: str,
     layer, name = table.split(".")
     keyed = keyed_snapshots(snapshots)
     latest = keyed.agg(F.max("snapshot_date")).scalar()
-    if not spark.catalog.tableExists(name, layer):
+    if not spark.catalog.tableExists(f"{layer}.{name}"):
         older = keyed.where(F.col("snapshot_date") < latest)
         initial = H.history_from_snapshots(older, "CustomerID", S.CUSTOMER_COLUMNS, TRACKED)
         replace_table(spark, initial.select(*S.HISTORY_COLUMNS), table, location_root)

@@ -168,7 +168,7 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(folder)
-    exists = spark.catalog.tableExists(name, layer)
+    exists = spark.catalog.tableExists(f"{layer}.{name}")
     if exists:
         spark.sql(f"ALTER TABLE `{layer}`.`{name}` SET LOCATION '{folder}'")
         if partition_by:
