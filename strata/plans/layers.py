@@ -141,16 +141,6 @@ def deploy_warehouse_layers(spark: SparkSession, root: str) -> DataFrame:
 
 # persisted copies ---------------------------------------------------------------
 
-PERSISTED = (
-    ("silver", "customers_clean"),
-    ("silver", "orders_clean"),
-    ("silver", "order_details_clean"),
-    ("gold", "dim_customer"),
-    ("gold", "dim_product"),
-    ("gold", "fact_sales"),
-)
-
-
 def replace_table(
     spark: SparkSession, df: DataFrame, table: str, location_root: str, partition_by: list[str] | None = None
 ) -> str:

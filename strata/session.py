@@ -22,6 +22,22 @@ RECOMMENDED_CONF = {
 }
 
 
+# Additional settings for a large cluster reading tens of terabytes.  Adaptive
+# execution starts from many shuffle partitions and coalesces them to about
+# the advisory size, so no stage is sized by hand; file splits of 512 MB keep
+# scan tasks few but fitting in executor memory; the RocksDB state store
+# keeps streaming de-duplication state on local disk rather than the heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "strata", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app_name)

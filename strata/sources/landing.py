@@ -131,3 +131,25 @@ def csv_scan(spark: SparkSession, path: str, fields, label: str, check_header_na
     )
     df = reader.csv(path)
     return df.select(*declared_columns(df, fields, label))
+
+
+def csv_landing(spark: SparkSession, folder: str, fields, label: str, check_header_names: bool = True) -> DataFrame:
+    """A folder of landed CSV files, with the landing metadata the lake provides.
+
+    Rows are read as in :func:`csv_scan`; ``source_file`` is the file's path
+    and ``landed_at`` its modification time, both taken from Spark's hidden
+    file metadata column, so the landing step needs no extra bookkeeping.
+    """
+    reader = (
+        spark.read.schema(S.text_schema(fields))
+        .option("header", True)
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+        .option("enforceSchema", not check_header_names)
+    )
+    df = reader.csv(folder)
+    return df.select(
+        *declared_columns(df, fields, label),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+    )

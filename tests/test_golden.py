@@ -171,3 +171,15 @@ def test_bad_inputs_fail(spark, tmp_path, fields, text, label):
     path = _write(str(tmp_path), "bad.csv", text)
     with pytest.raises(Exception):
         csv_scan(spark, path, fields, label).collect()
+
+
+def test_csv_landing_adds_file_metadata(spark, tmp_path):
+    from strata.sources.landing import csv_landing
+
+    folder = tmp_path / "orders"
+    folder.mkdir()
+    _write(str(folder), "orders_01.csv", ORDERS)
+    df = csv_landing(spark, str(folder), S.ORDERS, "orders")
+    rows = df.collect()
+    assert len(rows) == 8
+    assert all(r["source_file"].endswith("orders_01.csv") and r["landed_at"] is not None for r in rows)
