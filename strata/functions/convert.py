@@ -24,16 +24,20 @@ def try_date(c: ColumnLike) -> Column:
 
     Accepts yyyy-MM-dd (optionally followed by a space and a time of day),
     M/d/yyyy (month first), yyyyMMdd and yyyy/MM/dd.  Impossible dates,
-    'NULL', empty text and any other spelling give null.
+    'NULL', empty text and any other spelling give null.  Each accepted
+    spelling is recognised by a full-match pattern and rearranged into
+    year-month-day text, which Spark's native date cast then validates;
+    that is cheaper per value than a pattern-based date parser.
     """
     s = trim_spaces(c)
-    return (
-        F.when(s.rlike(ISO_DATE), F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
-        .when(s.rlike(MONTH_FIRST_DATE), F.try_to_date(s, "M/d/yyyy"))
-        .when(s.rlike(COMPACT_DATE), F.try_to_date(s, "yyyyMMdd"))
-        .when(s.rlike(SLASHED_DATE), F.try_to_date(s, "yyyy/MM/dd"))
-        .otherwise(F.lit(None).cast(T.DateType()))
+    parts = F.split(s, "/")
+    ymd = (
+        F.when(s.rlike(ISO_DATE), F.substring(s, 1, 10))
+        .when(s.rlike(MONTH_FIRST_DATE), F.concat_ws("-", parts.getItem(2), parts.getItem(0), parts.getItem(1)))
+        .when(s.rlike(COMPACT_DATE), F.concat_ws("-", F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2)))
+        .when(s.rlike(SLASHED_DATE), F.translate(s, "/", "-"))
     )
+    return ymd.try_cast(T.DateType())
 
 
 def try_decimal(c: ColumnLike, precision: int = 18, scale: int = 2) -> Column:
