@@ -200,3 +200,24 @@ def scd2_apply_snapshot(spark: SparkSession, root: str) -> DataFrame:
     snapshots = L.Landing(spark, root).customer_snapshots()
     apply_latest_snapshot(spark, snapshots, table, location)
     return apply_latest_snapshot(spark, snapshots, table, location)
+
+
+def revenue_by_customer_version(spark: SparkSession, root: str) -> DataFrame:
+    """Sales attributed to the customer version that was valid when each order was placed.
+
+    Shows how revenue splits across a customer's contact-name changes.
+    Sales made outside every version (unknown customers, orders before the
+    first snapshot) form a row with null CustomerSK per CustomerID.  The
+    point-in-time fact is aggregated per version first and only then joined
+    to the history for the version's dates.
+    """
+    pit = fact_sales_point_in_time(spark, root)
+    per_version = pit.groupBy("CustomerID", "CustomerSK").agg(
+        F.count_distinct("OrderID").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("LineAmount"), F.lit(0)).cast("decimal(28,2)").alias("net_revenue"),
+    )
+    versions = scd2_customer_history(spark, root).select("CustomerSK", "ContactName", "EffectiveFrom", "EffectiveTo")
+    return per_version.join(versions, "CustomerSK", "left").select(
+        "CustomerID", "CustomerSK", "ContactName", "EffectiveFrom", "EffectiveTo", "orders", "lines", "net_revenue"
+    )

@@ -108,3 +108,11 @@ c AS ({DIM_CUSTOMER_CURRENT})
 SELECT f.*, p.ProductName, p.CategoryName, c.CompanyName, c.Country
 FROM f LEFT JOIN p ON f.ProductID = p.ProductID LEFT JOIN c ON f.CustomerID = c.CustomerID
 """
+
+REVENUE_BY_CUSTOMER_VERSION = f"""
+WITH p AS ({FACT_SALES_POINT_IN_TIME}), h AS ({SCD2_CUSTOMER_HISTORY}),
+v AS (SELECT CustomerID, CustomerSK, count(DISTINCT OrderID)::BIGINT AS orders, count(*)::BIGINT AS lines,
+        coalesce(sum(LineAmount), 0)::DECIMAL(28,2) AS net_revenue FROM p GROUP BY CustomerID, CustomerSK)
+SELECT v.CustomerID, v.CustomerSK, h.ContactName, h.EffectiveFrom, h.EffectiveTo, v.orders, v.lines, v.net_revenue
+FROM v LEFT JOIN h ON v.CustomerSK = h.CustomerSK
+"""

@@ -541,3 +541,22 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
         F.trunc("day", "month").alias("month_start"),
         (iso_weekday >= 6).alias("is_weekend"),
     )
+
+
+def order_fulfilment_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per order month: orders shipped on time, shipped late and not shipped, and days to ship.
+
+    Reads the latest version of each order.  An order is late when it
+    shipped after a known required date; on time when it shipped on or
+    before it, or shipped with no required date.
+    """
+    latest = Warehouse(spark, root).silver_orders_latest()
+    shipped = F.col("ShippedDate").isNotNull()
+    late = shipped & F.col("RequiredDate").isNotNull() & (F.col("ShippedDate") > F.col("RequiredDate"))
+    return latest.groupBy(month_of().alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(shipped & ~late, 1)).alias("shipped_on_time"),
+        F.count(F.when(late, 1)).alias("shipped_late"),
+        F.count(F.when(~shipped, 1)).alias("not_shipped"),
+        F.avg(F.when(shipped, F.datediff("ShippedDate", "OrderDate"))).cast("double").alias("avg_days_to_ship"),
+    )

@@ -246,3 +246,13 @@ SELECT (year(d) * 10000 + month(d) * 100 + day(d))::INT AS date_key, d AS day, y
   weekofyear(d)::INT AS iso_week, date_trunc('month', d)::DATE AS month_start, isodow(d) >= 6 AS is_weekend
 FROM g
 """
+
+ORDER_FULFILMENT_BY_MONTH = f"""
+WITH {L}
+SELECT {MONTH} AS month, count(*)::BIGINT AS orders,
+  count(*) FILTER (WHERE ShippedDate IS NOT NULL AND NOT coalesce(ShippedDate > RequiredDate, false))::BIGINT AS shipped_on_time,
+  count(*) FILTER (WHERE ShippedDate > RequiredDate)::BIGINT AS shipped_late,
+  count(*) FILTER (WHERE ShippedDate IS NULL)::BIGINT AS not_shipped,
+  avg(CASE WHEN ShippedDate IS NOT NULL THEN datediff('day', OrderDate, ShippedDate) END)::DOUBLE AS avg_days_to_ship
+FROM l GROUP BY 1
+"""

@@ -26,6 +26,7 @@ CASES = [
     (customers.fact_sales_point_in_time, customers_sql.FACT_SALES_POINT_IN_TIME),
     (customers.fact_sales_enriched, customers_sql.FACT_SALES_ENRICHED),
     (customers.customers_without_orders, customers_sql.CUSTOMERS_WITHOUT_ORDERS),
+    (customers.revenue_by_customer_version, customers_sql.REVENUE_BY_CUSTOMER_VERSION),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

@@ -33,6 +33,7 @@ CASES = [
     (reports.reorder_alerts, reports_sql.REORDER_ALERTS),
     (reports.price_deviation_by_product, reports_sql.PRICE_DEVIATION_BY_PRODUCT),
     (reports.dim_date, reports_sql.DIM_DATE),
+    (reports.order_fulfilment_by_month, reports_sql.ORDER_FULFILMENT_BY_MONTH),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
