@@ -137,8 +137,8 @@ def latest_orders(rows: DataFrame) -> DataFrame:
     ``_priority`` is 1 for newly landed rows and 0 for stored ones, so a new
     row with the same landed_at replaces the stored one.
     """
+    best = F.max(F.struct("landed_at", "_priority", *S.ORDER_TIEBREAK)).alias("_b")
     others = [c for c in S.ORDER_COLUMNS if c != "OrderID"]
-    best = F.max(F.struct("landed_at", "_priority", *others)).alias("_b")
     return rows.groupBy("OrderID").agg(best).select(
         "OrderID", *[F.col(f"_b.{c}").alias(c) for c in others], F.col("_b.landed_at").alias("landed_at")
     )

@@ -41,6 +41,12 @@ ORDER_COLS = (
 )
 DETAIL_COLS = "OrderID, ProductID, UnitPrice, Quantity, Discount"
 
+# Column order that breaks ties between order versions landed at the same moment.
+ORDER_TIEBREAK = [
+    "CustomerID", "OrderDate", "ShippedDate", "Freight", "ShipCity", "ShipCountry",
+    "EmployeeID", "RequiredDate", "ShipVia", "ShipName", "ShipAddress", "ShipRegion", "ShipPostalCode",
+]
+
 RAW_CUSTOMERS = f"""
 SELECT {CUSTOMER_COLS} FROM customer_snapshots
 WHERE snapshot_date = (SELECT max(snapshot_date) FROM customer_snapshots)
@@ -79,7 +85,7 @@ SELECT {ORDER_COLS}, landed_at FROM (
   SELECT {_ORDER_SELECT}, landed_at FROM order_headers WHERE {_ORDER_VALID}
 ) v
 QUALIFY row_number() OVER (
-  PARTITION BY OrderID ORDER BY landed_at DESC, {", ".join(c + " DESC NULLS LAST" for c in ORDER_COLS.split(", ")[1:])}) = 1
+  PARTITION BY OrderID ORDER BY landed_at DESC, {", ".join(c + " DESC NULLS LAST" for c in ORDER_TIEBREAK)}) = 1
 """
 
 SILVER_ORDER_DETAILS = f"""

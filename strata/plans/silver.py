@@ -94,25 +94,39 @@ def quarantine_orders_from(raw: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def latest_versions(valid: DataFrame, key: str, order_col: str, columns: list[str]) -> DataFrame:
-    """One row per key: the row with the greatest ``order_col``.
+def latest_versions(valid: DataFrame, key: str, order_col: str, tiebreak: list[str]) -> DataFrame:
+    """One row per key: the row with the greatest ``order_col``, carrying ``tiebreak`` columns.
 
     A max over a struct whose first field is ``order_col`` is a plain
     aggregate, so it is combined map-side: a key holding a third of all rows
-    shrinks to one row per map task before the shuffle.  Ties on
-    ``order_col`` are broken by the remaining columns, deterministically.
+    shrinks to one row per map task before the shuffle.  Rows tied on
+    ``order_col`` are told apart by the ``tiebreak`` columns in their order.
+    Only the carried columns are read and cleaned, so a narrow pick prunes
+    the scan.
     """
-    others = [c for c in columns if c not in (key, order_col)]
-    best = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_best")
+    best = F.max(F.struct(F.col(order_col), *[F.col(c) for c in tiebreak])).alias("_best")
     return valid.groupBy(key).agg(best).select(
-        key, *[F.col(f"_best.{c}").alias(c) for c in others], F.col(f"_best.{order_col}").alias(order_col)
+        key, *[F.col(f"_best.{c}").alias(c) for c in tiebreak], F.col(f"_best.{order_col}").alias(order_col)
     )
 
 
-def silver_orders_latest_from(raw_with_landing: DataFrame) -> DataFrame:
-    """Most recently landed valid version of each order, with its landed_at."""
+def latest_orders_from(raw_with_landing: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Most recently landed valid version of each order, with the requested columns.
+
+    Ties on landed_at are broken in the fixed column order of
+    ``ORDER_TIEBREAK``, restricted to the requested columns; since the
+    columns the fact reads lead that order, narrow and full picks agree.
+    """
+    wanted = set(columns or S.ORDER_COLUMNS)
+    tiebreak = [c for c in S.ORDER_TIEBREAK if c in wanted]
     valid = valid_orders(raw_with_landing, keep=("landed_at",))
-    return latest_versions(valid, "OrderID", "landed_at", S.ORDER_COLUMNS).select(*S.ORDER_COLUMNS, "landed_at")
+    out = [c for c in S.ORDER_COLUMNS if c in wanted or c == "OrderID"]
+    return latest_versions(valid, "OrderID", "landed_at", tiebreak).select(*out, "landed_at")
+
+
+def silver_orders_latest_from(raw_with_landing: DataFrame) -> DataFrame:
+    """Most recently landed valid version of each order, all columns and landed_at."""
+    return latest_orders_from(raw_with_landing)
 
 
 # -------------------------------------------------------------- order lines

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata import schemas as S
 from strata.plans import gold, silver
 from strata.sources import landing as L
 
@@ -59,6 +60,14 @@ class Warehouse:
     def fact_sales(self) -> DataFrame:
         return gold.fact_from(self.silver_order_details(), self.silver_orders())
 
+    def latest_orders(self, columns: list[str]) -> DataFrame:
+        """Latest valid version of each order, carrying only ``columns``."""
+        return silver.latest_orders_from(self.raw_orders(keep=("landed_at",)), columns)
+
     def fact_sales_current(self, extra: tuple[str, ...] = ()) -> DataFrame:
-        """One order version per order: lines joined to the latest valid version."""
-        return gold.fact_from(self.silver_order_details(), self.silver_orders_latest(), extra)
+        """One order version per order: lines joined to the latest valid version.
+
+        Only the order columns the fact needs are read, cleaned and shuffled.
+        """
+        orders = self.latest_orders([*S.FACT_ORDER_COLUMNS, *extra])
+        return gold.fact_from(self.silver_order_details(), orders, extra)

@@ -97,6 +97,18 @@ ORDER_DETAIL_COLUMNS = names(ORDER_DETAILS)
 PRODUCT_COLUMNS = names(PRODUCTS)
 CATEGORY_COLUMNS = names(CATEGORIES)
 
+# Order of columns that breaks ties between order versions landed at the same
+# moment.  The columns the sales fact reads come first, so the version a
+# narrow pick (landed_at plus the fact's columns) chooses agrees, on those
+# columns, with the pick over whole rows.
+ORDER_TIEBREAK = [
+    "CustomerID", "OrderDate", "ShippedDate", "Freight", "ShipCity", "ShipCountry",
+    "EmployeeID", "RequiredDate", "ShipVia", "ShipName", "ShipAddress", "ShipRegion", "ShipPostalCode",
+]
+
+# Order columns the sales fact carries.
+FACT_ORDER_COLUMNS = ["CustomerID", "OrderDate", "ShippedDate", "Freight", "ShipCity", "ShipCountry"]
+
 # Silver orders: the three dates become dates and freight a decimal.
 SILVER_ORDER_TYPES = {
     "OrderDate": T.DateType(),

@@ -27,3 +27,25 @@ def test_persisting_twice_keeps_one_readable_copy(spark, sf_small, scratch_dir):
     assert first == second
     assert spark.table("gold.fact_sales").count() == first["gold.fact_sales"][0]
     assert first["gold.fact_sales"][1] > 1
+
+
+def test_stored_history_merge_matches_full_history(spark, sf_small, scratch_dir):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from strata.plans import customers
+    from strata.sources.landing import Landing
+
+    table = f"gold.history_{uuid.uuid4().hex[:8]}"
+    snapshots = Landing(spark, sf_small).customer_snapshots()
+    once = customers.apply_latest_snapshot(spark, snapshots, table, scratch_dir)
+    once_rows = rows_of_spark(once)
+    twice = customers.apply_latest_snapshot(spark, snapshots, table, scratch_dir)
+    assert_same_rows(rows_of_spark(twice), once_rows, "second merge changes nothing")
+    full = customers.scd2_customer_history(spark, sf_small)
+    body = [c for c in full.columns if c != "CustomerSK"]
+    assert_same_rows(rows_of_spark(once.select(*body)), rows_of_spark(full.select(*body)), "same versions")
+    keys = [r["CustomerSK"] for r in once.collect()]
+    assert len(keys) == len(set(keys))
+    assert once.where(F.col("CustomerSK").isNull()).count() == 0
