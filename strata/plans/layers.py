@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from strata import catalog
 from strata.plans import gold, silver
 from strata.plans.warehouse import Warehouse
-from strata.sources import landing as L
 
 
 # raw layer ------------------------------------------------------------------

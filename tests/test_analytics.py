@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import analytics as A
