@@ -97,12 +97,10 @@ def run_silver_orders_stream(
 def _tagged(spark: SparkSession, orders_folder: str, lines_folder: str, max_files: int) -> DataFrame:
     orders = landed_stream(spark, orders_folder, LANDED_ORDERS, max_files)
     lines = landed_stream(spark, lines_folder, LANDED_LINES, max_files)
-    o = L.raw_orders_from(orders, keep=("source_file", "landed_at")).select(
-        F.lit("order").alias("kind"), F.struct(*[F.col(c) for c in orders.columns]).alias("o")
-    )
-    ln = L.raw_order_details_from(lines, keep=("source_file", "landed_at")).select(
-        F.lit("line").alias("kind"), F.struct(*[F.col(c) for c in lines.columns]).alias("l")
-    )
+    raw_o = L.raw_orders_from(orders, keep=("source_file", "landed_at"))
+    raw_l = L.raw_order_details_from(lines, keep=("source_file", "landed_at"))
+    o = raw_o.select(F.lit("order").alias("kind"), F.struct(*[F.col(c) for c in raw_o.columns]).alias("o"))
+    ln = raw_l.select(F.lit("line").alias("kind"), F.struct(*[F.col(c) for c in raw_l.columns]).alias("l"))
     return o.unionByName(ln, allowMissingColumns=True)
 
 
