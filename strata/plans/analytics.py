@@ -91,15 +91,14 @@ def rfm_features(rfm: DataFrame) -> DataFrame:
         F.log1p(F.col("frequency").cast("double")).alias("_ff"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("_fm"),
     )
-    stats = raw.agg(*[F.avg(c).alias(f"{c}_mu") for c in FEATURES], *[F.stddev_pop(c).alias(f"{c}_sd") for c in FEATURES])
-    joined = raw.withColumn("_k", F.lit(1)).join(F.broadcast(stats.withColumn("_k", F.lit(1))), "_k")
-    return joined.select(
-        "CustomerID",
-        *[
-            F.when(F.col(f"{c}_sd") > 0, (F.col(c) - F.col(f"{c}_mu")) / F.col(f"{c}_sd")).otherwise(F.lit(0.0)).alias(c)
-            for c in FEATURES
-        ],
-    )
+    # Means and deviations are scalar subqueries over the same input, which
+    # the optimizer merges into one aggregate.
+    def standardised(c: str) -> Column:
+        mu = raw.agg(F.avg(c)).scalar()
+        sd = raw.agg(F.stddev_pop(c)).scalar()
+        return F.when(sd > 0, (F.col(c) - mu) / sd).otherwise(F.lit(0.0)).alias(c)
+
+    return raw.select("CustomerID", *[standardised(c) for c in FEATURES])
 
 
 def _nearest(centroids: list[tuple[int, list[float]]]) -> Column:

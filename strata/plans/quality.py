@@ -103,17 +103,16 @@ def layer_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
 
     def counts(entity: str, raw: DataFrame, rejected: DataFrame, clean: DataFrame) -> DataFrame:
+        # Three row counts as scalar subqueries on the one-row raw count.
         r = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-        q = rejected.agg(F.count(F.lit(1)).alias("rejected_rows"))
-        s = clean.agg(F.count(F.lit(1)).alias("silver_rows"))
-        # Three one-row aggregates side by side (joined on a constant key).
-        row = r.withColumn("_k", F.lit(1)).join(q.withColumn("_k", F.lit(1)), "_k").join(s.withColumn("_k", F.lit(1)), "_k")
-        return row.select(
+        rejected_rows = rejected.agg(F.count(F.lit(1))).scalar()
+        silver_rows = clean.agg(F.count(F.lit(1))).scalar()
+        return r.select(
             F.lit(entity).alias("entity"),
             "raw_rows",
-            "rejected_rows",
-            (F.col("raw_rows") - F.col("rejected_rows") - F.col("silver_rows")).alias("duplicate_rows"),
-            "silver_rows",
+            rejected_rows.alias("rejected_rows"),
+            (F.col("raw_rows") - rejected_rows - silver_rows).alias("duplicate_rows"),
+            silver_rows.alias("silver_rows"),
         )
 
     raw_c = wh.raw_customers()

@@ -88,9 +88,9 @@ def apply_declared(df: DataFrame, fields, label: str, keep: tuple[str, ...] = ()
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Rows of the most recent snapshot (a semi-join against the max date)."""
-    latest = snapshots.agg(F.max("snapshot_date").alias("snapshot_date"))
-    return snapshots.join(latest, "snapshot_date", "left_semi")
+    """Rows of the most recent snapshot (a filter on a scalar subquery of the max date)."""
+    latest = snapshots.agg(F.max("snapshot_date")).scalar()
+    return snapshots.where(F.col("snapshot_date") == latest)
 
 
 def raw_customers_from(snapshots: DataFrame) -> DataFrame:
