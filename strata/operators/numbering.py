@@ -59,9 +59,12 @@ def row_number_global(
     """Number all rows ``start``, ``start``+1, ... in ``order`` with no gaps.
 
     Rows tied on ``order`` get consecutive numbers in an unspecified order.
-    ``start`` may be a Column (for example a stored maximum plus one).
+    ``start`` may be a Column (for example a stored maximum plus one).  A
+    hash of the whole row is appended to the sort key, so a sort key shared
+    by a large share of rows is still split over many range partitions.
     """
-    pinned = ranged(df, order, partitions)
+    spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_strata_tie")
+    pinned = ranged(df.withColumn("_strata_tie", spread), [*order, "_strata_tie"], partitions).drop("_strata_tie")
     offsets = _partition_offsets(pinned)
     base = start if isinstance(start, Column) else F.lit(start)
     numbered = pinned.join(F.broadcast(offsets), _PID).withColumn(

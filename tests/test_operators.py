@@ -201,3 +201,16 @@ def test_two_snapshot_history_drops_null_names(spark):
 def test_row_number_global_small_inputs(spark, n):
     df = spark.createDataFrame([(i,) for i in range(n)], "v int")
     assert sorted(r["n"] for r in row_number_global(df, ["v"], "n").collect()) == list(range(1, n + 1))
+
+
+def test_row_number_global_splits_a_heavily_tied_key(spark):
+    # A third of the rows share one sort key; they must not share one partition.
+    rows = [("same", i) for i in range(300)] + [(f"k{i:03d}", i) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    out = row_number_global(df, ["k"], "n", partitions=6)
+    assert sorted(r["n"] for r in out.collect()) == list(range(1, 901))
+    from strata.operators import numbering
+
+    pinned = numbering.ranged(df.withColumn("_t", F.xxhash64("k", "v")), ["k", "_t"], partitions=6)
+    per_part = pinned.groupBy(numbering._PID).count().collect()
+    assert max(r["count"] for r in per_part) < 300
