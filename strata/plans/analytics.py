@@ -45,13 +45,19 @@ def approx_product_heavy_hitters(spark: SparkSession, root: str, share: float =
     """Products on at least ``share`` of all sales lines, in one pass over the lines.
 
     Per-product counts are combined map-side, so each map task sends one
-    counter per product it saw; the total is a scalar over those counters.
-    The counts are exact, which is within any stated error bound.
+    counter per product it saw.  The total is a window sum over those
+    counters: one row per product, bounded by the catalog rather than by
+    the number of sales lines, and no second scan of the lines.  The counts
+    are exact, which is within any stated error bound.
     """
+    from pyspark.sql import Window
+
     fact = Warehouse(spark, root).fact_sales_current().where(F.col("ProductID").isNotNull())
     counts = fact.groupBy("ProductID").agg(F.count(F.lit(1)).alias("lines_estimate"))
-    total = counts.agg(F.sum("lines_estimate")).scalar()
-    return counts.where(F.col("lines_estimate") >= F.lit(share) * total)
+    total = F.sum("lines_estimate").over(Window.partitionBy())
+    return counts.withColumn("_total", total).where(F.col("lines_estimate") >= F.lit(share) * F.col("_total")).drop(
+        "_total"
+    )
 
 
 # -------------------------------------------------------- identity clusters

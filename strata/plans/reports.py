@@ -313,24 +313,28 @@ def customer_rfm_from(fact: DataFrame, as_of: Column | dt.date | None = None) ->
 
     Each score needs every customer's position in a total order; positions
     come from gap-free numbering over range partitions, never from a
-    single-partition window.
+    single-partition window.  Ascending recency is descending last order
+    date, so the numbering does not wait for the report date; the customer
+    count and the default report date are then read from the numbered (and
+    checkpointed) customers instead of scanning the sales again.
     """
-    as_of_col = day_after_latest_order(fact) if as_of is None else (
-        as_of if isinstance(as_of, Column) else F.lit(as_of)
-    )
     base = fact.groupBy("CustomerID").agg(
         F.max("OrderDate").alias("last_order_date"),
         F.count_distinct("OrderID").alias("frequency"),
         _money_sum("LineAmount").alias("monetary"),
-    ).withColumn("recency_days", F.datediff(as_of_col, F.col("last_order_date")))
-    n = base.agg(F.count(F.lit(1))).scalar()
-    r = row_number_global(base, [F.col("recency_days").asc(), F.col("CustomerID").asc()], "_ri")
+    )
+    r = row_number_global(base, [F.col("last_order_date").desc(), F.col("CustomerID").asc()], "_ri")
     f = row_number_global(r, [F.col("frequency").desc(), F.col("CustomerID").asc()], "_fi")
     m = row_number_global(f, [F.col("monetary").desc(), F.col("CustomerID").asc()], "_mi")
+    n = m.agg(F.count(F.lit(1))).scalar()
+    if as_of is None:
+        as_of_col = m.agg(F.date_add(F.max("last_order_date"), 1)).scalar()
+    else:
+        as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of)
     return m.select(
         "CustomerID",
         "last_order_date",
-        F.col("recency_days").cast("int"),
+        F.datediff(as_of_col, F.col("last_order_date")).cast("int").alias("recency_days"),
         F.col("frequency").cast("long"),
         "monetary",
         _quintile("_ri", n).alias("r_score"),
