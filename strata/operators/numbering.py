@@ -108,20 +108,25 @@ def running_by_key(
     for out, col in previous.items():
         local = local.withColumn(out, F.lag(col).over(w))
 
-    # One row per partition: its first and last key, and the last key's
-    # totals and last values within the partition.
-    bounds = pinned.groupBy(_PID).agg(F.min(key_struct).alias("_first"), F.max(key_struct).alias("_last"))
-    tail = (
-        pinned.join(F.broadcast(bounds), _PID)
-        .where(key_struct == F.col("_last"))
-        .groupBy(_PID)
-        .agg(
-            *[F.sum(col).alias(f"_t_{out}") for out, col in sums.items()],
-            F.count(F.lit(1)).alias("_t_n"),
-            *[F.max_by(F.col(col), F.col(_POS)).alias(f"_t_{out}") for out, col in previous.items()],
-        )
+    # One row per partition, from one aggregate over the scanned rows: its
+    # first key, and its last row, which holds the last key's totals, count
+    # and last values within the partition.
+    last_row = F.struct(
+        key_struct.alias("_k"),
+        *[F.col(out).alias(f"_t_{out}") for out in sums],
+        F.col("_seq").alias("_t_n"),
+        *[F.col(col).alias(f"_t_{out}") for out, col in previous.items()],
+    )
+    per_part = local.groupBy(_PID).agg(
+        F.min_by(key_struct, F.col(_POS)).alias("_first"), F.max_by(last_row, F.col(_POS)).alias("_lr")
+    ).select(
+        _PID,
+        "_first",
+        F.col("_lr._k").alias("_last"),
+        *[F.col(f"_lr._t_{out}").alias(f"_t_{out}") for out in sums],
+        F.col("_lr._t_n").alias("_t_n"),
+        *[F.col(f"_lr._t_{out}").alias(f"_t_{out}") for out in previous],
     )
-    per_part = bounds.join(tail, _PID, "left")
     # Carry into partition p: cumulative totals of p's first key over the
     # contiguous earlier partitions that end with that key.
     wl = Window.partitionBy("_last").orderBy(_PID).rowsBetween(Window.unboundedPreceding, 0)
