@@ -76,3 +76,11 @@ def test_two_snapshot_history_plans_one_join(spark, sf_small):
     text = plan_text(versions)
     assert len(re.findall(r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin) Inner", text)) == 1
     assert "Generate" in text
+
+
+def test_current_fact_reads_only_the_order_columns_it_needs(spark, sf_small):
+    text = plan_text(layers.fact_sales_current(spark, sf_small))
+    order_scans = [s for s in re.findall(r"ReadSchema: (struct<[^\n]*>)", text) if "landed_at" in s]
+    assert order_scans
+    for schema in order_scans:
+        assert "ShipName" not in schema and "ShipAddress" not in schema and "RequiredDate" not in schema
