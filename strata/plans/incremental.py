@@ -122,9 +122,11 @@ def landing_days(*tables: DataFrame) -> list[dt.date]:
 
 def _in_days(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Rows landed on days first..last (a range predicate the scan can push down)."""
-    lo = dt.datetime.combine(first, dt.time())
-    hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    return df.where((F.col("landed_at") >= F.lit(lo)) & (F.col("landed_at") < F.lit(hi)))
+    # Bounds are wall-clock times without a zone, like landed_at itself, so
+    # the session's time zone never shifts a batch.
+    lo = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{(last + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+    return df.where((F.col("landed_at") >= lo) & (F.col("landed_at") < hi))
 
 
 def _groups(days: list[dt.date], size: int) -> list[list[dt.date]]:

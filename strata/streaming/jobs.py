@@ -138,10 +138,7 @@ def sales_batch_writer(store: Store, buckets: Buckets):
                 "LineAmount",
                 "OrderDate",
                 F.col("arrival"),
-                F.floor(
-                    (F.unix_micros(F.col("arrival").cast("timestamp")) - F.unix_micros(cutoff.cast("timestamp")))
-                    / F.lit(86_400_000_000)
-                ).cast("int").alias("days_late"),
+                F.timestamp_diff("DAY", cutoff, F.col("arrival")).cast("int").alias("days_late"),
                 "bucket",
             )
             store.overwrite_buckets(late.unionByName(markers, allowMissingColumns=True), "late_lines")
@@ -245,7 +242,5 @@ def daily_revenue_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def late_lines_batch(spark: SparkSession, root: str) -> DataFrame:
     fact = fact_with_arrival(spark, root).where(F.col("arrival") >= _cutoff())
-    days = F.floor(
-        (F.unix_micros(F.col("arrival").cast("timestamp")) - F.unix_micros(_cutoff().cast("timestamp"))) / F.lit(86_400_000_000)
-    ).cast("int")
+    days = F.timestamp_diff("DAY", _cutoff(), F.col("arrival")).cast("int")
     return fact.select("OrderID", "ProductID", "Quantity", "LineAmount", "OrderDate", "arrival", days.alias("days_late"))
