@@ -214,3 +214,22 @@ def test_row_number_global_splits_a_heavily_tied_key(spark):
     pinned = numbering.ranged(df.withColumn("_t", F.xxhash64("k", "v")), ["k", "_t"], partitions=6)
     per_part = pinned.groupBy(numbering._PID).count().collect()
     assert max(r["count"] for r in per_part) < 300
+
+
+def test_operators_accept_empty_inputs(spark):
+    empty = spark.createDataFrame([], "key string, pos int, amount decimal(10,2)")
+    out = running_by_key(empty, ["key"], ["pos"], {"total": "amount"}, seq_name="seq", previous={"prev": "pos"})
+    assert out.count() == 0
+    records = spark.createDataFrame([("a",), ("b",)], "id string")
+    no_links = spark.createDataFrame([], "id string, attr string")
+    got = {r["id"]: (r["component"], r["component_size"]) for r in components(records, no_links, "id").collect()}
+    assert got == {"a": ("a", 1), "b": ("b", 1)}
+
+
+def test_running_by_key_handles_null_keys(spark):
+    rows = [(None, i, Decimal(1)) for i in range(50)] + [("x", i, Decimal(2)) for i in range(50)]
+    df = spark.createDataFrame(rows, "key string, pos int, amount decimal(10,2)")
+    out = running_by_key(df, ["key"], ["pos"], {"total": "amount"}, seq_name="seq", partitions=5).collect()
+    for r in out:
+        step = Decimal(1) if r["key"] is None else Decimal(2)
+        assert r["seq"] == r["pos"] + 1 and r["total"] == step * (r["pos"] + 1)
