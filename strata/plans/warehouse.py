@@ -17,9 +17,15 @@ from strata.sources import landing as L
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, paths: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        paths: Mapping[str, str] | None = None,
+        formats: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
-        self.landing = L.Landing(spark, root, paths)
+        self.landing = L.Landing(spark, root, paths, formats)
 
     # raw layer -------------------------------------------------------------
     def raw_customers(self) -> DataFrame:

@@ -18,21 +18,47 @@ from strata.functions.convert import check_width, strict_cast
 TABLES = ("customer_snapshots", "order_headers", "order_lines", "products", "categories")
 
 
+# Declared layout of each landed table.
+FIELDS = {
+    "customer_snapshots": S.CUSTOMERS,
+    "order_headers": S.ORDERS,
+    "order_lines": S.ORDER_DETAILS,
+    "products": S.PRODUCTS,
+    "categories": S.CATEGORIES,
+}
+
+
 class Landing:
-    """The landed tables under one root folder (``<root>/<name>.parquet``).
+    """The landed tables under one root folder.
 
-    ``paths`` overrides the location of individual tables, so the same jobs
-    run against any layout the lake uses.
+    By default each table is ``<root>/<name>.parquet``.  ``formats`` marks
+    tables landed as folders of CSV files (``<root>/<name>/``), read under
+    their declared schemas with file metadata and any partition folders
+    (such as ``snapshot_date=2025-02-01``).  ``paths`` overrides the location
+    of individual tables, so the same jobs run against any lake layout.
     """
 
-    def __init__(self, spark: SparkSession, root: str, paths: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        paths: Mapping[str, str] | None = None,
+        formats: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.paths = {name: f"{self.root}/{name}.parquet" for name in TABLES}
+        self.formats = {name: "parquet" for name in TABLES}
+        if formats:
+            self.formats.update(formats)
+        self.paths = {
+            name: f"{self.root}/{name}" + (".parquet" if self.formats[name] == "parquet" else "") for name in TABLES
+        }
         if paths:
             self.paths.update(paths)
 
     def table(self, name: str) -> DataFrame:
+        if self.formats[name] == "csv":
+            return csv_landing(self.spark, self.paths[name], FIELDS[name], name)
         return self.spark.read.parquet(self.paths[name])
 
     def customer_snapshots(self) -> DataFrame:
@@ -148,8 +174,11 @@ def csv_landing(spark: SparkSession, folder: str, fields, label: str, check_head
         .option("enforceSchema", not check_header_names)
     )
     df = reader.csv(folder)
+    declared = set(S.names(fields))
+    partitions = [c for c in df.columns if c not in declared]
     return df.select(
         *declared_columns(df, fields, label),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        *partitions,
     )

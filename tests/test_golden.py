@@ -183,3 +183,23 @@ def test_csv_landing_adds_file_metadata(spark, tmp_path):
     rows = df.collect()
     assert len(rows) == 8
     assert all(r["source_file"].endswith("orders_01.csv") and r["landed_at"] is not None for r in rows)
+
+
+def test_warehouse_over_csv_landing_folders(spark, tmp_path):
+    from strata.plans.warehouse import Warehouse
+
+    root = tmp_path / "lake"
+    snapshot = root / "customer_snapshots" / "snapshot_date=2025-02-01"
+    snapshot.mkdir(parents=True)
+    _write(str(snapshot), "Customers.csv", CUSTOMERS)
+    for name, text in [("order_headers", ORDERS), ("order_lines", DETAILS), ("products", PRODUCTS), ("categories", CATEGORIES)]:
+        (root / name).mkdir()
+        _write(str(root / name), f"{name}.csv", text)
+    formats = {name: "csv" for name in ["customer_snapshots", "order_headers", "order_lines", "products", "categories"]}
+    wh = Warehouse(spark, str(root), formats=formats)
+    assert sorted(r["CustomerID"] for r in wh.silver_customers().collect()) == ["1", "10", "2", "3"]
+    assert wh.fact_sales().count() == 4
+    assert wh.fact_sales_current().count() == 4
+    assert wh.dim_product().count() == 4
+    raw = wh.raw_orders(keep=("source_file", "landed_at")).collect()
+    assert all(r["source_file"].endswith("order_headers.csv") and r["landed_at"] is not None for r in raw)
