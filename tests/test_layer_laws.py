@@ -49,3 +49,14 @@ def test_stored_history_merge_matches_full_history(spark, sf_small, scratch_dir)
     keys = [r["CustomerSK"] for r in once.collect()]
     assert len(keys) == len(set(keys))
     assert once.where(F.col("CustomerSK").isNull()).count() == 0
+
+
+def test_snapshot_pairs_with_explicit_dates_match_the_defaults(spark, sf_small):
+    import datetime as dt
+
+    from strata.plans import customers
+
+    default = customers.customer_snapshot_pairs(spark, sf_small)
+    explicit = customers.customer_snapshot_pairs(spark, sf_small, dt.date(2024, 8, 1), dt.date(2025, 2, 1))
+    assert_same_rows(rows_of_spark(explicit), rows_of_spark(default), "explicit dates")
+    assert {r["change_status"] for r in default.collect()} <= {"changed", "unchanged", None}
