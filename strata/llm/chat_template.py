@@ -5,8 +5,8 @@ A template is text with ``{{ expression }}`` and the blocks ``{% for x in xs %}`
 closed by its ``end...``.  It is parsed into a tree, constant parts are
 evaluated once, and the rest becomes nested Python closures.  Expressions know
 literals, names, keys of mappings (``turn.text``), ``+``, comparisons, ``and``,
-``or``, ``not`` and filters (``turn.text | escape``); nothing else of Python can
-be reached.  Text inside ``{% generation %}`` is what a model learns to write.
+``or``, ``not`` and filters, which apply to all on their left (``turn.text | escape``);
+nothing else of Python can be reached.  Text inside ``{% generation %}`` is what a model learns to write.
 
 Conversations are streamed: turns are read while the template runs, and the
 result leaves in parts, so a conversation of any length needs little memory.
@@ -83,6 +83,8 @@ def _expression(node: ast.AST) -> Value:
     match node:
         case ast.Constant(value=str() | int() | bool() | None as value):
             return _constant(value)
+        case ast.Name(id="true" | "false" | "none" as name):
+            return _constant({"true": True, "false": False, "none": None}[name])
         case ast.Name(id=name):
             return lambda scope: scope.get(name)
         case ast.Attribute(value=of, attr=key) | ast.Subscript(value=of, slice=ast.Constant(value=str() as key)):

@@ -11,6 +11,8 @@
 4. Where a window comes close, the longest common subsequence of words decides:
    a share of ``VERBATIM`` proves a copy.  From ``PARAPHRASE`` on, the answer
    must be there as well: the given one, or else the passage's last quarter.
+   Words that any text is full of do not count, unless a passage has hardly any
+   others; then nearly all its words must be there.
 
 What a task holds of a benchmark is one block, so its size is bounded.
 Benchmark texts of fewer than ``SHORTEST`` words turn up in clean text by
@@ -36,7 +38,10 @@ BLOCK, RANK = 1024, 256
 #: Words from one window to the next; a window is twice as long.
 STRIDE = 16
 COSINE, COVERAGE = 0.35, 0.3
-VERBATIM, PARAPHRASE = 0.85, 0.6
+VERBATIM, PARAPHRASE, ANSWER = 0.8, 0.65, 0.7
+#: A word is common if it makes up more than this share of the corpus; a passage is
+#: compared by its other words if it has so many, and else must share ``NEARLY_ALL``.
+COMMON, TELLING, NEARLY_ALL = 1 / 500, 4, 0.95
 
 
 @dataclass
@@ -44,6 +49,8 @@ class Block:
     """The passages of one block and the space they span."""
 
     items: np.ndarray
+    lengths: list[int]
+    plain: list[bool]  # all words are common
     passages: list[np.ndarray]
     answers: list[np.ndarray]
     words: np.ndarray
@@ -153,13 +160,16 @@ def _search(shared):
                 found: dict[tuple[int, int], float] = {}
                 for w, p in zip(*np.nonzero(near)):
                     k = int(np.searchsorted(begin, w, side="right")) - 1
-                    passage = block.passages[p]
+                    passage, length = block.passages[p], block.lengths[p]
                     start = first[k] + (w - begin[k]) * STRIDE
-                    around = words[max(first[k], start - len(passage)) : min(first[k + 1], start + 2 * STRIDE + len(passage))]
+                    around = words[max(first[k], start - length) : min(first[k + 1], start + 2 * STRIDE + length)]
                     share = common_subsequence(passage, around) / len(passage)
                     answer = block.answers[p]
-                    if share >= VERBATIM or (
-                        share >= PARAPHRASE and common_subsequence(answer, around) >= VERBATIM * len(answer)
+                    if share >= (NEARLY_ALL if block.plain[p] else VERBATIM) or (
+                        share >= PARAPHRASE
+                        and len(answer)
+                        and not block.plain[p]
+                        and common_subsequence(answer, around) >= ANSWER * len(answer)
                     ):
                         key = k, int(block.items[p])
                         found[key] = max(share, found.get(key, 0))
@@ -180,8 +190,9 @@ def _block(passages: DataFrame, texts: DataFrame) -> Block | None:
     own = [np.frombuffer(w, np.uint64) for w in held["words"].to_pylist()]
     terms = np.unique(np.concatenate(own))
     counted = texts.mapInArrow(_occurrences(spark.sparkContext.broadcast(terms)), "word long, n long")
-    counts = dict(counted.groupBy("word").agg(F.sum("n")).toArrow().to_pandas().fillna(0).astype("int64").values.tolist())
-    total = counts.pop(0, 0)
+    summed = counted.groupBy("word").agg(F.sum("n").alias("n")).toArrow()  # at most a row per word of the block
+    counts = dict(zip(summed["word"].to_pylist(), summed["n"].to_pylist()))
+    total = counts.pop(None, 0)
     rarity = np.array([np.log((1 + total) / (1 + counts.get(w, 0))) for w in terms.view(np.int64).tolist()])
     places = [np.searchsorted(terms, w) for w in own]
     entries = pa.table(
@@ -198,8 +209,13 @@ def _block(passages: DataFrame, texts: DataFrame) -> Block | None:
     )
     directions *= rarity[:, None].astype(np.float32)
     latent = np.stack([directions[p].sum(axis=0) for p in places])
+    common = terms[rarity < -np.log(COMMON)]
     answers = [np.frombuffer(a, np.uint64) for a in held["answer"].to_pylist()]
-    return Block(held["item"].to_numpy(), own, answers, terms, directions, latent)
+    answers = [a[~np.isin(a, common)] for a in answers]
+    telling = [w[~np.isin(w, common)] for w in own]
+    plain = [len(t) < TELLING for t in telling]
+    compared = [w if p else t for w, t, p in zip(own, telling, plain)]
+    return Block(held["item"].to_numpy(), [len(w) for w in own], plain, compared, answers, terms, directions, latent)
 
 
 def contaminated(
