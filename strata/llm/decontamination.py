@@ -153,12 +153,16 @@ def _search(shared):
                     latent[held[more]] += block.directions[at[known[starts[more] + k]]]
                 border = np.zeros(begin[-1] + 1, bool)
                 border[begin] = True
-                window = latent[:-1] + np.where(border[1:, None], 0, latent[1:])
+                filled = np.zeros(begin[-1] + 1, bool)
+                filled[held] = True
+                places = np.flatnonzero(filled[:-1] | filled[1:] & ~border[1:])
+                window = latent[places] + np.where(border[places + 1, None], 0, latent[places + 1])
                 dot = window @ block.latent.T
                 size = np.linalg.norm(window, axis=1)
                 near = (dot >= COSINE * size[:, None] * norm) & (dot >= COVERAGE * norm**2)
                 found: dict[tuple[int, int], float] = {}
-                for w, p in zip(*np.nonzero(near)):
+                for at_place, p in zip(*np.nonzero(near)):
+                    w = places[at_place]
                     k = int(np.searchsorted(begin, w, side="right")) - 1
                     passage, length = block.passages[p], block.lengths[p]
                     start = first[k] + (w - begin[k]) * STRIDE
@@ -167,7 +171,6 @@ def _search(shared):
                     answer = block.answers[p]
                     if share >= (NEARLY_ALL if block.plain[p] else VERBATIM) or (
                         share >= PARAPHRASE
-                        and len(answer)
                         and not block.plain[p]
                         and common_subsequence(answer, around) >= ANSWER * len(answer)
                     ):
@@ -194,10 +197,17 @@ def _block(passages: DataFrame, texts: DataFrame) -> Block | None:
     counts = dict(zip(summed["word"].to_pylist(), summed["n"].to_pylist()))
     total = counts.pop(None, 0)
     rarity = np.array([np.log((1 + total) / (1 + counts.get(w, 0))) for w in terms.view(np.int64).tolist()])
-    places = [np.searchsorted(terms, w) for w in own]
+    common = terms[rarity < -np.log(COMMON)]
+    telling = [w[~np.isin(w, common)] for w in own]
+    plain = [len(t) < TELLING for t in telling]
+    compared = [w if p else t for w, t, p in zip(own, telling, plain)]
+    # The search looks at the compared words only, so most of a text costs it nothing.
+    used = np.isin(terms, np.concatenate(compared))
+    terms, rarity = terms[used], rarity[used]
+    places = [np.searchsorted(terms, w[np.isin(w, terms)]) for w in own]
     entries = pa.table(
         {
-            "passage": np.repeat(np.arange(len(own)), [len(w) for w in own]),
+            "passage": np.repeat(np.arange(len(own)), [len(w) for w in places]),
             "word": np.concatenate(places),
             "weight": rarity[np.concatenate(places)],
         }
@@ -209,12 +219,8 @@ def _block(passages: DataFrame, texts: DataFrame) -> Block | None:
     )
     directions *= rarity[:, None].astype(np.float32)
     latent = np.stack([directions[p].sum(axis=0) for p in places])
-    common = terms[rarity < -np.log(COMMON)]
     answers = [np.frombuffer(a, np.uint64) for a in held["answer"].to_pylist()]
-    answers = [a[~np.isin(a, common)] for a in answers]
-    telling = [w[~np.isin(w, common)] for w in own]
-    plain = [len(t) < TELLING for t in telling]
-    compared = [w if p else t for w, t, p in zip(own, telling, plain)]
+    answers = [t if len(t := a[~np.isin(a, common)]) else a for a in answers]
     return Block(held["item"].to_numpy(), [len(w) for w in own], plain, compared, answers, terms, directions, latent)
 
 

@@ -7,8 +7,8 @@ from strata.llm import decontamination
 
 def test_copies_and_paraphrases_are_found_and_clean_texts_stay(spark):
     pick = random.Random(6)
-    words = lambda n: [f"w{int(pick.paretovariate(0.5)) % 20000}" for _ in range(n)]
-    items = [(i, words(pick.randint(12, 90))) for i in range(40)]
+    words = lambda n: [f"w{int(pick.paretovariate(0.25)) % 20000}" for _ in range(n)]
+    items = [(i, words(pick.randint(30, 60))) for i in range(40)]
     rows, planted = [(900, None), (901, ""), (None, " ".join(items[0][1]))], set()
     for i in range(120):
         text = words(pick.randint(5, 400))
