@@ -10,13 +10,13 @@ from strata.functions.text import ColumnLike, _col, trim_spaces
 
 # Accepted date spellings, each guarded by a full-match pattern so that the
 # parser never sees partial or trailing text.
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}( ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?$"
-MONTH_FIRST_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
-COMPACT_DATE = r"^\d{8}$"
-SLASHED_DATE = r"^\d{4}/\d{2}/\d{2}$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}( ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?\z"
+MONTH_FIRST_DATE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+COMPACT_DATE = r"^\d{8}\z"
+SLASHED_DATE = r"^\d{4}/\d{2}/\d{2}\z"
 
 # A plain decimal numeral with '.' as the separator (no exponent, no grouping).
-PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def try_date(c: ColumnLike) -> Column:

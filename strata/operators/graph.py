@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.session import checkpoint_dir
 
 
-def components(records: DataFrame, memberships: DataFrame, id_col: str, max_rounds: int = 100) -> DataFrame:
+def components(records: DataFrame, memberships: DataFrame, id_col: str) -> DataFrame:
     """Label every record with the smallest id of its connected component.
 
     ``records`` has one row per ``id_col``; ``memberships`` has (``id_col``,
@@ -28,7 +28,7 @@ def components(records: DataFrame, memberships: DataFrame, id_col: str, max_roun
     checkpoint_dir(records.sparkSession)
     links = memberships.select(id_col, "attr").where(F.col("attr").isNotNull()).distinct().checkpoint(eager=True)
     labels = records.select(id_col, F.col(id_col).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         # Smallest label seen by each attribute value (a map-side combined min).
         by_attr = links.join(labels, id_col).groupBy("attr").agg(F.min("label").alias("attr_label"))
         # Smallest label reachable through any of a record's values.

@@ -122,7 +122,7 @@ def _nearest(centroids: list[tuple[int, list[float]]]) -> Column:
     return best
 
 
-def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """k-means with Spark ML, then Lloyd rounds until assignments are stable.
 
     Spark ML's k-means stops on a tolerance; the extra rounds (centroids of
@@ -136,9 +136,14 @@ def kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7, max_rounds:
     vec = VectorAssembler(inputCols=FEATURES, outputCol="_v").transform(features)
     model = KMeans(k=k, seed=seed, featuresCol="_v", predictionCol="segment", maxIter=50, tol=1e-6).fit(vec)
     assigned = model.transform(vec).drop("_v").checkpoint(eager=True)
-    for _ in range(max_rounds):
+    seen: set[tuple] = set()
+    while True:
         cents = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
         centroids = sorted((int(r["segment"]), [float(r[c]) for c in FEATURES]) for r in cents)
+        state = tuple((i, *center) for i, center in centroids)
+        if state in seen:
+            raise RuntimeError("k-means moves customers back and forth between equally near segments")
+        seen.add(state)
         moved = assigned.withColumn("_new", _nearest(centroids)).checkpoint(eager=True)
         changes = moved.where(F.col("_new") != F.col("segment")).limit(1).count()
         assigned = moved.drop("segment").withColumnRenamed("_new", "segment")
@@ -194,22 +199,26 @@ def weekly_trend_forecast(
 def product_demand_forecast(spark: SparkSession, root: str, window_weeks: int = 26, horizon: int = 8) -> DataFrame:
     """Weekly units per active product for the next ``horizon`` weeks.
 
-    Trained on the last ``window_weeks`` full or partial weeks up to the
-    latest order week (weeks start on Monday).  Products listed as active
-    but unsold in the window get a zero forecast.
+    Trained on the last ``window_weeks`` full weeks (weeks start on Monday);
+    an unfinished last week is left out, as it would pull every trend down.
+    Active products that were not sold in the window get a zero forecast,
+    and discontinued products get none.
     """
     wh = Warehouse(spark, root)
     fact = wh.fact_sales_current()
     weekly = fact.groupBy("ProductID", F.date_trunc("week", "OrderDate").cast("date").alias("week")).agg(
         F.sum("Quantity").alias("units")
     )
-    last_week = fact.agg(F.date_trunc("week", F.max("OrderDate")).cast("date")).scalar()
+    last_week = fact.agg(
+        F.date_sub(F.date_trunc("week", F.date_add(F.max("OrderDate"), 1)).cast("date"), 7)
+    ).scalar()
     # Active products enter with a zero-unit row, so unsold ones get a zero
     # forecast; the zero adds nothing to the sums of sold products.
     active = wh.raw_products().where(
         F.col("ProductID").isNotNull() & ~F.coalesce(F.col("Discontinued"), F.lit(False))
-    ).select("ProductID", last_week.alias("week"), F.lit(0).cast("long").alias("units"))
-    inside = weekly.unionByName(active.distinct())
+    ).select("ProductID").distinct()
+    unsold = active.select("ProductID", last_week.alias("week"), F.lit(0).cast("long").alias("units"))
+    inside = weekly.join(active, "ProductID", "left_semi").unionByName(unsold)
     return weekly_trend_forecast(inside, "ProductID", last_week, window_weeks, horizon)
 
 
@@ -228,7 +237,8 @@ def churn_features(orders: DataFrame, history: DataFrame, reference: Column) ->
         F.datediff(reference, F.min("OrderDate")).cast("double").alias("tenure_days"),
         F.count(F.when(F.col("OrderDate") >= F.date_sub(reference, 90), 1)).cast("double").alias("orders_last_90"),
     )
-    versions = history.groupBy("CustomerID").agg(F.count(F.lit(1)).cast("double").alias("versions"))
+    known = history.where(F.col("EffectiveFrom") < reference)
+    versions = known.groupBy("CustomerID").agg(F.count(F.lit(1)).cast("double").alias("versions"))
     return per_customer.join(versions, "CustomerID", "left").fillna(0.0, subset=["versions"])
 
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,8 +65,10 @@ class Store:
             return True
         try:
             self.spark.read.parquet(self.path(name)).schema
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
         self._known.add(name)
         return True
 
@@ -134,12 +137,12 @@ def _groups(days: list[dt.date], size: int) -> list[list[dt.date]]:
 
 
 def latest_orders(rows: DataFrame) -> DataFrame:
-    """One row per OrderID with the greatest (landed_at, priority).
+    """One row per OrderID: the latest landed, ties broken by its values.
 
-    ``_priority`` is 1 for newly landed rows and 0 for stored ones, so a new
-    row with the same landed_at replaces the stored one.
+    Nothing depends on which rows are new and which are stored, so batches of
+    any size and order leave the same table.
     """
-    best = F.max(F.struct("landed_at", "_priority", *S.ORDER_TIEBREAK)).alias("_b")
+    best = F.max(F.struct("landed_at", *S.ORDER_TIEBREAK)).alias("_b")
     others = [c for c in S.ORDER_COLUMNS if c != "OrderID"]
     return rows.groupBy("OrderID").agg(best).select(
         "OrderID", *[F.col(f"_b.{c}").alias(c) for c in others], F.col("_b.landed_at").alias("landed_at")
@@ -159,14 +162,11 @@ def _touched(store_df: DataFrame | None, touched: DataFrame) -> DataFrame | None
 
 
 def merge_orders(store: Store, new_valid: DataFrame, buckets: Buckets, table: str = "orders_clean") -> None:
-    """Upsert valid order rows into the stored table by OrderID (landed_at wins, ties to new)."""
+    """Upsert valid order rows into the stored table by OrderID (the latest landed wins)."""
     new = new_valid.select(*ORDER_STATE_COLUMNS).withColumn("bucket", buckets.of())
     touched = new.select("bucket").distinct()
     old = _touched(store.read(table), touched)
-    rows = new.withColumn("_priority", F.lit(1))
-    if old is not None:
-        rows = rows.unionByName(old.withColumn("_priority", F.lit(0)))
-    merged = latest_orders(rows).withColumn("bucket", buckets.of())
+    merged = latest_orders(new if old is None else new.unionByName(old)).withColumn("bucket", buckets.of())
     store.overwrite_buckets(merged, table)
 
 
@@ -203,7 +203,8 @@ def merge_orders_incremental(
 def stored_orders(store: Store) -> DataFrame:
     df = store.read("orders_clean")
     if df is None:
-        return store.spark.createDataFrame([], S.struct(S.ORDERS)).withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
+        empty = store.spark.createDataFrame([], S.struct(S.ORDERS)).withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
+        return empty.withColumns({c: F.col(c).cast(kind) for c, kind in S.SILVER_ORDER_TYPES.items()})
     return df.select(*ORDER_STATE_COLUMNS)
 
 
@@ -245,9 +246,9 @@ def apply_sales_batch(
     old_orders = _touched(store.read("orders_state"), touched)
     rows = None
     if new_orders is not None:
-        rows = new_orders.select(*ORDER_STATE_COLUMNS).withColumn("_priority", F.lit(1))
+        rows = new_orders.select(*ORDER_STATE_COLUMNS)
     if old_orders is not None:
-        old = old_orders.select(*ORDER_STATE_COLUMNS).withColumn("_priority", F.lit(0))
+        old = old_orders.select(*ORDER_STATE_COLUMNS)
         rows = old if rows is None else rows.unionByName(old)
     orders = None
     if rows is not None:

@@ -147,7 +147,7 @@ def replace_table(
 
     The copy goes to a fresh folder, so a failed write leaves the table's
     previous copy untouched and readable.  Only after the write succeeds is
-    the table (re)pointed to the new folder, a single catalog operation.
+    the table's catalog entry replaced.
     Returns the folder written.
     """
     layer, name = table.split(".")
@@ -157,16 +157,12 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(folder)
-    exists = spark.catalog.tableExists(f"{layer}.{name}")
-    if exists:
-        spark.sql(f"ALTER TABLE `{layer}`.`{name}` SET LOCATION '{folder}'")
-        if partition_by:
-            spark.sql(f"ALTER TABLE `{layer}`.`{name}` RECOVER PARTITIONS")
-        spark.sql(f"REFRESH TABLE `{layer}`.`{name}`")
-    else:
-        spark.catalog.createTable(f"{layer}.{name}", path=folder, source="parquet")
-        if partition_by:
-            spark.sql(f"ALTER TABLE `{layer}`.`{name}` RECOVER PARTITIONS")
+    # The table is external: dropping it removes its entry and the partitions
+    # listed there, which would else go on pointing into the earlier copy.
+    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+    spark.catalog.createTable(f"{layer}.{name}", path=folder, source="parquet")
+    if partition_by:
+        spark.sql(f"ALTER TABLE `{layer}`.`{name}` RECOVER PARTITIONS")
     return folder
 
 

@@ -78,26 +78,9 @@ def clean_order_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     return raw.select(*cols, *keep)
 
 
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input read in fewer tasks than the cluster has cores.
-
-    Order cleaning is CPU-heavy per row (patterns, date and decimal
-    parsing).  A landed file that is one row group, or a compressed file
-    that cannot be split, is read by one task; such an input is spread
-    round-robin over the cores first.  Inputs with enough splits (every
-    large input) and streams are left alone, so nothing is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def valid_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned order rows that pass every rule, duplicates kept."""
-    return clean_order_columns(spread_thin_input(raw).where(passes(order_rules())), keep)
+    return clean_order_columns(raw.where(passes(order_rules())), keep)
 
 
 def silver_orders_from(raw: DataFrame) -> DataFrame:
@@ -162,8 +145,12 @@ def valid_order_lines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def silver_order_details_from(raw: DataFrame) -> DataFrame:
-    """Lines with both keys and a positive quantity; whole-row duplicates removed."""
-    return valid_order_lines(raw).distinct()
+    """Lines with both keys and a positive quantity; whole-row duplicates removed.
+
+    Equal rows share their OrderID, so one shuffle on it serves both the
+    removal of duplicates and a later join to the orders.
+    """
+    return valid_order_lines(raw).repartition("OrderID").distinct()
 
 
 def quarantine_order_lines_from(raw: DataFrame) -> DataFrame:

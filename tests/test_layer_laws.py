@@ -1,5 +1,7 @@
 """Laws of the layers: idempotent cleaning and safe re-deployment."""
 
+import uuid
+
 from strata.plans import layers, silver
 from strata.plans.warehouse import Warehouse
 from tests.oracle import assert_same_rows, rows_of_spark
@@ -29,9 +31,15 @@ def test_persisting_twice_keeps_one_readable_copy(spark, sf_small, scratch_dir):
     assert first["gold.fact_sales"][1] > 1
 
 
-def test_stored_history_merge_matches_full_history(spark, sf_small, scratch_dir):
-    import uuid
+def test_a_later_copy_without_a_month_has_no_rows_of_it(spark, scratch_dir):
+    table = f"gold.months_{uuid.uuid4().hex[:8]}"
+    rows = spark.createDataFrame([(1, 2024), (2, 2025)], "id long, year int")
+    layers.replace_table(spark, rows, table, scratch_dir, ["year"])
+    layers.replace_table(spark, rows.where("year = 2025"), table, scratch_dir, ["year"])
+    assert [tuple(r) for r in spark.table(table).collect()] == [(2, 2025)]
 
+
+def test_stored_history_merge_matches_full_history(spark, sf_small, scratch_dir):
     from pyspark.sql import functions as F
 
     from strata.plans import customers

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from strata.functions.convert import try_date, try_decimal
 from strata.operators import history as H
 from strata.operators.graph import components
 from strata.operators.numbering import row_number_global, running_by_key
@@ -233,3 +234,17 @@ def test_running_by_key_handles_null_keys(spark):
     for r in out:
         step = Decimal(1) if r["key"] is None else Decimal(2)
         assert r["seq"] == r["pos"] + 1 and r["total"] == step * (r["pos"] + 1)
+
+
+def test_text_ending_in_a_newline_is_no_date_or_number(spark):
+    rows = spark.createDataFrame([("20240305\n", "12.5\n"), ("20240305", "12.5")], "d string, n string")
+    got = rows.select(try_date("d").alias("d"), try_decimal("n").alias("n")).collect()
+    assert got[0].d is None and got[0].n is None
+    assert str(got[1].d) == "2024-03-05" and str(got[1].n) == "12.50"
+
+
+def test_components_of_a_long_chain(spark):
+    links = [(i, f"link{k}") for i in range(300) for k in (i, i + 1)]
+    memberships = spark.createDataFrame(links, "id long, attr string")
+    got = components(spark.range(300), memberships, "id").select("component").distinct().collect()
+    assert [r.component for r in got] == [0]
