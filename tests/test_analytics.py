@@ -139,8 +139,8 @@ def test_churn_model_beats_chance_on_held_out_customers(spark, data_dir):
     orders = fact.groupBy("OrderID").agg(F.any_value("CustomerID").alias("CustomerID"), F.any_value("OrderDate").alias("OrderDate"), F.sum("LineAmount").alias("net"))
     end = fact.agg(F.max("OrderDate")).first()[0]
     ref = F.lit(end - dt.timedelta(days=180))
-    hist = spark.createDataFrame([], "CustomerID string")
-    feats = A.churn_features(orders, hist.withColumn("x", F.lit(1)), ref)
+    hist = spark.createDataFrame([], "CustomerID string, EffectiveFrom date")
+    feats = A.churn_features(orders, hist, ref)
     later = orders.where((F.col("OrderDate") >= ref) & (F.col("OrderDate") < F.date_add(ref, 90))).select("CustomerID").distinct().withColumn("_a", F.lit(1))
     data = feats.join(later, "CustomerID", "left").withColumn("label", F.when(F.col("_a").isNull(), 1.0).otherwise(0.0))
     train, test = data.randomSplit([0.7, 0.3], seed=3)
