@@ -33,10 +33,6 @@ def positive(col: str) -> Column:
     return F.coalesce(F.col(col) > 0, F.lit(False))
 
 
-def require(df: DataFrame, condition: Column) -> DataFrame:
-    return df.where(condition)
-
-
 def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Trim outer U+0020 spaces from the named columns, keeping column order."""
     wanted = set(columns)

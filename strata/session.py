@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -70,18 +69,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="strata-checkpoint-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
-
-
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's own outputs, beside the checkpoints.
-
-    The folder lives in the shared checkpoint location (so every executor can
-    reach it) and has a unique name, so runs never collide.
-    """
-    import uuid
-
-    base = checkpoint_dir(spark)
-    path = base.rstrip("/") + f"/strata-{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    return path
