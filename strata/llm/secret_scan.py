@@ -1,7 +1,8 @@
 """Secrets in texts: long strings, sorted by a random forest.
 
-Every word that holds a run of at least ``SHORTEST`` key characters is a
-candidate.  Most are long words, addresses, check sums or identifiers.  A forest
+Every run of at least ``SHORTEST`` key characters is a candidate, however many
+of them a word holds; a run such as ``name=value`` is cut behind its equals signs.
+Most candidates are long words, addresses, check sums or identifiers.  A forest
 trained on labelled findings tells them from secrets by
 
 * length, and the share of digits and capitals;
@@ -32,7 +33,10 @@ DICTIONARY_USES = 20
 LABELLED = 20_000
 
 WHITE_RUN = r"[\x20\x09-\x0D]+"
-KEY = r"[A-Za-z0-9+/=_\-.~]{%d,}" % SHORTEST
+#: A part of a run, up to its equals signs, that ends at least ``SHORTEST`` characters into the run.
+KEY = r"[A-Za-z0-9+/_\-.~]++=*+(?<=[A-Za-z0-9+/=_\-.~]{%d})" % SHORTEST
+#: Characters before a later candidate of a word that count as its neighbourhood.
+NEAR = 40
 ANNOUNCES = r"(?i)(token|secret|passw|pwd|credential|bearer|auth|api|private|access|key)"
 EXPLAINS = r"(?i)(commit|sha\d|md5|hash|sum|digest|uuid|guid|revision|version|build|id\b)"
 HARMLESS_PATH = r"(?i)(test|example|sample|fixture|mock|doc)"
@@ -49,12 +53,14 @@ def candidates(texts: DataFrame) -> DataFrame:
         f"filter(transform(words, (w, i) -> if(length(w) >= {SHORTEST}, struct(i as place, w as word, "
         "concat_ws(' ', get(words, i - 3), get(words, i - 2), get(words, i - 1)) as before), null)), x -> x is not null)"
     )
-    found = F.regexp_extract("at.word", KEY, 0)
-    return (
-        words.select("id", "path", F.explode(near).alias("at"))
-        .select("id", "path", "at.place", found.alias("found"), F.concat_ws(" ", "at.before", F.split("at.word", KEY)[0]).alias("before"))
-        .where("found != ''")
+    held = words.select("id", "path", F.explode(near).alias("at")).select(
+        "id", "path", "at.place", "at.before", F.regexp_extract_all("at.word", F.lit(KEY), F.lit(0)).alias("strings"), F.split("at.word", KEY).alias("gaps")
     )
+    each = F.expr(
+        "transform(strings, (s, i) -> struct(s as found, "
+        f"if(i = 0, concat_ws(' ', before, gaps[0]), right(concat(strings[i - 1], gaps[i]), {NEAR})) as before))"
+    )
+    return held.select("id", "path", "place", F.explode(each).alias("one")).select("id", "path", "place", "one.found", "one.before")
 
 
 def dictionary(texts: DataFrame) -> DataFrame:
