@@ -2,10 +2,10 @@
 
 1. Texts with the same set of shingles form a class; one of them stands for it.
 2. Each class gets a MinHash signature, cut into the labels of several trees.
-   A tree is a trie of labels: classes that share a prefix share a node.
-3. Prefixes are shortened step by step until the nodes are expected to hold
-   the target share of all pairs.  That share is estimated from the pairs that
-   the nodes hold, each weighed by the inverse of its chance to be there.
+   Classes whose labels in a tree are equal share a node.
+3. Labels are as long as they can be while every pair at the threshold has the
+   target chance to share a node.  So whether a pair is found does not depend
+   on what else the corpus holds.
 4. Classes that meet in a node, directly or through others, form a candidate
    group.  Its texts travel there once, and all its pairs are verified on their
    true shingles inside tasks.  A large group is cut into blocks, and every two
@@ -32,11 +32,12 @@ from strata.llm.words import hash_words, mix, shingles, slices
 from strata.operators.graph import components
 
 WIDTH, SIMILARITY, RECALL = 5, 0.8, 0.995
-TREES, DEPTH = 16, 8
+#: Values of a signature, shared out among the trees.
+HASHES = 108
 #: Members and bytes of a block; a task verifies the pairs of two blocks.
 BLOCK_ROWS, BLOCK_BYTES = 512, 8 << 20
 
-_SEEDS = np.random.default_rng(11).integers(1, 2**32, (2, TREES * DEPTH), np.uint32) | np.uint32(1)
+_SEEDS = np.random.default_rng(11).integers(1, 2**32, (2, HASHES), np.uint32) | np.uint32(1)
 
 
 def _signatures(width: int):
@@ -49,7 +50,7 @@ def _signatures(width: int):
                     continue
                 at = begin[full]
                 short = (grams >> np.uint64(32)).astype(np.uint32)
-                signature = np.empty((len(full), TREES * DEPTH), np.uint32)
+                signature = np.empty((len(full), HASHES), np.uint32)
                 for k, (a, b) in enumerate(_SEEDS.T):
                     signature[:, k] = np.minimum.reduceat(short * a + b, at)
                 owner = np.repeat(np.arange(len(full)), np.diff(begin)[full])
@@ -82,35 +83,17 @@ def _classes(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     return signed.select("id", "set1", "set2"), stored(classes, "shingle-sets")
 
 
-def _nodes(classes: DataFrame, depth: int) -> DataFrame:
-    """(rep, node) for every tree, at one depth of the tries."""
-    label = lambda t: F.substring("signature", 4 * DEPTH * t + 1, 4 * depth)
-    nodes = F.array(*[F.xxhash64(F.lit(t), label(t)) for t in range(TREES)])
-    return classes.select("rep", F.explode(nodes).alias("node"))
-
-
-def _agreement(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The share of equal places of two signatures."""
-    for batch in rows:
-        one, other = (np.frombuffer(b"".join(c.to_pylist()), np.uint32).reshape(-1, TREES * DEPTH) for c in batch.columns)
-        yield pa.RecordBatch.from_arrays([pa.array((one == other).mean(axis=1))], names=["s"])
+def label_length(similarity: float) -> int:
+    """The longest labels with which a pair of this similarity shares a node with chance ``RECALL``."""
+    missed = lambda length: (1 - similarity**length) ** (HASHES // length)
+    return max((k for k in range(1, HASHES + 1) if missed(k) <= 1 - RECALL), default=1)
 
 
-def expected_recall(classes: DataFrame, nodes: DataFrame, depth: int, similarity: float) -> float:
-    """The share of similar pairs that meet in a node of some tree.
-
-    Every class is paired with the first of its node.  A pair of similarity s
-    shares a node of one tree with chance s ** depth, and counts as its inverse.
-    """
-    first = nodes.groupBy("node").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = nodes.join(first, "node").where("rep != first").select("rep", "first")
-    one = classes.select("rep", F.col("signature").alias("a"))
-    other = classes.select(F.col("rep").alias("first"), F.col("signature").alias("b"))
-    s = pairs.join(one, "rep").join(other, "first").select("a", "b").mapInArrow(_agreement, "s double")
-    chance = F.pow("s", F.lit(depth))
-    met = (1 - F.pow(1 - chance, F.lit(TREES))) / chance
-    found, all_pairs = s.where(F.col("s") >= similarity).agg(F.sum(met), F.sum(1 / chance)).first()
-    return found / all_pairs if all_pairs else 1 - (1 - similarity**depth) ** TREES
+def _nodes(classes: DataFrame, length: int) -> DataFrame:
+    """(rep, node) for every tree."""
+    label = lambda t: F.substring("signature", 4 * length * t + 1, 4 * length)
+    nodes = F.array(*[F.xxhash64(F.lit(t), label(t)) for t in range(HASHES // length)])
+    return classes.select("rep", F.explode(nodes).alias("node"))
 
 
 def _verify(width: int, similarity: float):
@@ -164,10 +147,7 @@ def near_duplicates(
     """
     docs = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
     members, classes = _classes(docs, width)
-    for depth in range(DEPTH, 0, -1):
-        nodes = stored(_nodes(classes, depth), "forest-nodes")
-        if expected_recall(classes, nodes, depth, similarity) >= RECALL:
-            break
+    nodes = stored(_nodes(classes, label_length(similarity)), "forest-nodes")
     shared = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node")
     meeting = stored(nodes.join(shared, "node").select("rep", F.col("node").alias("attr")), "meeting-classes")
     groups = components(meeting.select("rep").distinct(), meeting, "rep")

@@ -53,3 +53,15 @@ def test_one_document_of_each_class_stays(spark):
     kept = ngram_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.rep) for r in kept.collect()) == [(0, "d"), (3, "b"), (7, "c")]
+
+
+def test_lone_pairs_at_the_threshold_are_found_beside_many_easy_ones(spark):
+    pick, rows = random.Random(8), []
+    for _ in range(600):  # 89 of 111 shingles are common: a similarity of 0.802
+        words = [f"w{pick.randrange(10**6)}" for _ in range(104)]
+        rows += [words, words[:93] + [f"v{pick.randrange(10**6)}" for _ in range(11)]]
+    same = [f"w{pick.randrange(10**6)}" for _ in range(300)]
+    rows += [[*same, f"end{k}"] for k in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
+    found = ngram_join.near_duplicates(docs).where("doc_id < 1200 and n_links = 1").count() // 2
+    assert found >= 0.985 * 600
