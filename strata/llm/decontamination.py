@@ -33,8 +33,8 @@ from strata.llm.storage import stored
 from strata.llm.words import hash_words, slices
 
 PASSAGE, SHORTEST = 64, 8
-#: Passages of a block, and the latent directions kept for them.
-BLOCK, RANK = 1024, 256
+#: Passages of a block at most, and the latent directions kept for them: none is lost.
+RANK = 256
 #: Words from one window to the next; a window is twice as long.
 STRIDE = 16
 COSINE, COVERAGE = 0.35, 0.3
@@ -189,7 +189,7 @@ def _search(shared):
 def _block(passages: DataFrame, texts: DataFrame) -> Block | None:
     """Fit the space of one block of passages."""
     spark = passages.sparkSession
-    held = passages.orderBy("item", "words").toArrow()  # at most BLOCK rows of PASSAGE words
+    held = passages.orderBy("item", "words").toArrow()  # at most RANK rows of PASSAGE words
     own = [np.frombuffer(w, np.uint64) for w in held["words"].to_pylist()]
     terms = np.unique(np.concatenate(own))
     counted = texts.mapInArrow(_occurrences(spark.sparkContext.broadcast(terms)), "word long, n long")
@@ -240,10 +240,13 @@ def contaminated(
         (F.col(f"`{answer}`") if answer else F.lit(None)).cast("string").alias("answer"),
     ).where("item is not null")
     passages = stored(questions.mapInArrow(_passages, "item long, words binary, answer binary").distinct(), "benchmark-passages")
-    blocks = -(-passages.count() // (BLOCK // 2))
+    place = F.xxhash64("item", "words", "answer")
+    blocks = -(-passages.count() // RANK)
+    while blocks > 1 and passages.groupBy(F.pmod(place, F.lit(blocks))).count().agg(F.max("count")).first()[0] > RANK:
+        blocks += 1 + blocks // 16
     found = spark.createDataFrame([], "id long, item long, share double")
     for k in range(blocks):
-        own = passages.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == k)
+        own = passages.where(F.pmod(place, F.lit(blocks)) == k)
         if own.isEmpty():
             continue
         block = spark.sparkContext.broadcast(_block(own, docs.select("text")))

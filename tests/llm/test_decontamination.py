@@ -44,3 +44,13 @@ def test_common_subsequence():
             for k, y in enumerate(b):
                 row.append(last[k] + 1 if x == y else max(row[-1], last[k + 1]))
         assert decontamination.common_subsequence(np.array(a), np.array(b)) == row[-1]
+
+
+def test_short_passages_beside_many_long_ones_are_found(spark):
+    pick = random.Random(9)
+    items = [[f"rare{i}x{k}" for k in range(60 if i >= 300 else 8)] for i in range(1500)]
+    other = [word for words in items[300:] for word in words]
+    docs = [(i, " ".join([*pick.choices(other, k=40), *items[i], *pick.choices(other, k=40)])) for i in range(300)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(300)}
