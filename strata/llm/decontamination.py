@@ -15,8 +15,13 @@
    others; then nearly all its words must be there.
 
 What a task holds of a benchmark is one block, so its size is bounded.
-Benchmark texts of fewer than ``SHORTEST`` words turn up in clean text by
-chance and are not searched for.  Null and blank texts match nothing.
+In scripts without spaces, every two neighbouring characters count as a word.
+
+Benchmark texts of fewer than ``SHORTEST`` words are found where all their words
+and marks follow each other, and the answer, if one is given, stands at most
+``PASSAGE`` words and marks away.  So a text of one common word, given without
+its answer, is found in many documents.  Every task holds a hash and the answer
+of each short text.  Null and blank texts match nothing.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
-from strata.llm.words import hash_words, slices
+from strata.llm.words import hash_words, shingles, slices
 
 PASSAGE, SHORTEST = 64, 8
 #: Passages of a block at most, and the latent directions kept for them: none is lost.
@@ -58,19 +63,22 @@ class Block:
     latent: np.ndarray
 
 
+def _words(texts: pa.Array) -> list[np.ndarray]:
+    """The words of each text, less a last character that the word before it holds as well."""
+    words, first, *_ = hash_words(texts, 2)
+    single = hash_words(texts, 1)[0]
+    return [words[a : b - 1] if b - a > 1 and words[b - 2] != single[b - 2] else words[a:b] for a, b in zip(first, first[1:])]
+
+
 def _passages(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(item, words, answer): the hashed words of every passage of the benchmark."""
     for batch in rows:
-        words, first, *_ = hash_words(batch["text"])
-        answers, answer_first, *_ = hash_words(batch["answer"])
         out = []
-        for k, item in enumerate(batch["item"].to_pylist()):
-            own = words[first[k] : first[k + 1]]
+        for item, own, answer in zip(batch["item"].to_pylist(), _words(batch["text"]), _words(batch["answer"])):
             if len(own) < SHORTEST:
                 continue
-            answer = answers[answer_first[k] : answer_first[k + 1]].tobytes()
             for part in np.array_split(own, -(-len(own) // PASSAGE)):
-                out.append((item, part.tobytes(), answer or part[-(len(part) // 4) :].tobytes()))
+                out.append((item, part.tobytes(), (answer if len(answer) else part[-(len(part) // 4) :]).tobytes()))
         columns = list(zip(*out)) or [(), (), ()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.binary())],
@@ -78,6 +86,52 @@ def _passages(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _short(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(item, length, key, answer) of the benchmark texts that are too short for passages."""
+    for batch in rows:
+        size = np.array([len(w) for w in _words(batch["text"])], int)
+        few = batch.take(pa.array(np.flatnonzero((size > 0) & (size < SHORTEST))))
+        words, first, *_ = hash_words(few["text"], 1, marks=True)
+        answers, answer_first, *_ = hash_words(few["answer"], 1, marks=True)
+        own = [words[a:b] for a, b in zip(first, first[1:])]
+        keys = [int(shingles(w, np.array([0, len(w)]), len(w))[0].view(np.int64)[0]) for w in own]
+        given = [answers[a:b].tobytes() for a, b in zip(answer_first, answer_first[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [few["item"], pa.array(map(len, own), pa.int32()), pa.array(keys, pa.int64()), pa.array(given, pa.binary())],
+            names=["item", "length", "key", "answer"],
+        )
+
+
+def _search_short(shared):
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for part in slices(batch, 1):
+                words, first, *_ = hash_words(part[1], 1, marks=True)
+                found = set()
+                for length, items in shared.value.items():
+                    grams, begin = shingles(words, first, length)
+                    grams = grams.view(np.int64)
+                    hits = np.flatnonzero(np.isin(grams, np.fromiter(items, np.int64)))
+                    texts = np.searchsorted(begin, hits, side="right") - 1
+                    for gram, k, at in zip(grams[hits].tolist(), texts.tolist(), (hits - begin[texts] + first[texts]).tolist()):
+                        for item, answer in items[gram]:
+                            if (k, item) in found:
+                                continue
+                            reach = PASSAGE + len(answer) // 8
+                            before = words[max(first[k], at - reach) : at].tobytes()
+                            after = words[at + length : min(first[k + 1], at + length + reach)].tobytes()
+                            if answer in before or answer in after:
+                                found.add((k, item))
+                if found:
+                    texts, items = zip(*found)
+                    yield pa.RecordBatch.from_arrays(
+                        [part[0].take(pa.array(texts)), pa.array(items, pa.int64()), pa.array(np.ones(len(items)))],
+                        names=["id", "item", "share"],
+                    )
+
+    return batches
+
+
 def _occurrences(shared):
     """(word, n): how often the words of the benchmark occur in the corpus; word null counts all words."""
 
@@ -86,7 +140,7 @@ def _occurrences(shared):
         found, total = np.zeros(len(terms), np.int64), 0
         for batch in rows:
             for part in slices(batch, 0):
-                words = hash_words(part[0])[0]
+                words = hash_words(part[0], 2)[0]
                 at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
                 found += np.bincount(at[terms[at] == words], minlength=len(terms))
                 total += len(words)
@@ -136,7 +190,7 @@ def _search(shared):
         norm = np.linalg.norm(block.latent, axis=1)
         for batch in rows:
             for part in slices(batch, 1):
-                words, first, *_ = hash_words(part[1])
+                words, first, *_ = hash_words(part[1], 2)
                 if not len(words):
                     continue
                 at = np.minimum(np.searchsorted(block.words, words), len(block.words) - 1)
@@ -245,6 +299,11 @@ def contaminated(
     while blocks > 1 and passages.groupBy(F.pmod(place, F.lit(blocks))).count().agg(F.max("count")).first()[0] > RANK:
         blocks += 1 + blocks // 16
     found = spark.createDataFrame([], "id long, item long, share double")
+    short: dict[int, dict[int, list[tuple[int, bytes]]]] = {}
+    for row in questions.mapInArrow(_short, "item long, length int, key long, answer binary").distinct().toArrow().to_pylist():
+        short.setdefault(row["length"], {}).setdefault(row["key"], []).append((row["item"], row["answer"]))
+    if short:
+        found = found.union(docs.mapInArrow(_search_short(spark.sparkContext.broadcast(short)), "id long, item long, share double"))
     for k in range(blocks):
         own = passages.where(F.pmod(place, F.lit(blocks)) == k)
         if own.isEmpty():

@@ -7,6 +7,7 @@ depend on nothing but the word, so they agree between tasks and runs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ TOGETHER = 2 << 20
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
+_MARKS = np.zeros(256, bool)
+_MARKS[list(punctuation.encode())] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = np.random.default_rng(7).integers(1, 2**63, 256, np.uint64)
 _powers = np.ones(1, np.uint64)
@@ -40,9 +43,25 @@ def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
             start, size = end, 0
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _without_spaces(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte, and the byte after, of each character of a script that puts no spaces between words.
+
+    These are Chinese, Japanese, Thai, Lao, Tibetan, Burmese and Khmer, with full-width marks.
+    """
+    at = np.flatnonzero(raw >= 0xE0)
+    a, b = raw[at], np.append(raw, np.uint8(0))[at + 1]
+    alone = (a == 0xE0) & (b >= 0xB8) | (a == 0xE1) & ((b <= 0x82) | (b == 0x9E) | (b == 0x9F)) | (a >= 0xE3) & (a <= 0xE9)
+    at = at[alone | (a == 0xEF) & (b >= 0xBC) & (b <= 0xBE) | (a == 0xF0) & (b >= 0xA0)]
+    return at, at + np.where(raw[at] == 0xF0, 4, 3)
+
+
+def hash_words(texts: pa.Array, characters: int = 0, marks: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash the words of all texts; a null text has none.
 
+    With ``characters``, each character of a script without spaces starts a word
+    of one character or, if it is 2, of two.  With ``marks``, each ASCII
+    punctuation mark is a word.
+
     Returns the hashes, the first word of each text with the total at the end,
     and for each word its first byte and the byte after it, counted over all
     texts together.
@@ -62,11 +81,22 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     inside[1:-1] = ~_WHITE[raw]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
+    if characters:
+        border, (single, after) = edge.copy(), _without_spaces(raw)
+        edge[single] = edge[after] = True
+    if marks:
+        mark = np.flatnonzero(_MARKS[raw])
+        edge[mark] = edge[mark + 1] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_LETTERS[raw] * _powers[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _inverses[starts])
+    if characters == 2 and len(single):
+        alone = np.zeros(n + 1, bool)
+        alone[single] = True
+        pair = np.flatnonzero(alone[starts[:-1]] & alone[starts[1:]] & (ends[:-1] == starts[1:]) & ~border[starts[1:]])
+        hashes[pair] = mix(hashes[pair] * _BASE + hashes[pair + 1])
     return hashes, np.searchsorted(starts, offsets), starts, ends
 
 

@@ -54,3 +54,21 @@ def test_short_passages_beside_many_long_ones_are_found(spark):
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
     found = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(300)}
+
+
+def test_short_texts_and_scripts_without_spaces_are_found(spark):
+    items = [(1, "What is 2+2?", "4"), (2, "Name the red planet.", None), (3, "水的化学式是什么？", None), (4, "ประเทศไทยมีเมืองหลวงชื่ออะไร", None), (5, "谁写的？", None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    rows = [
+        (1, 'He asked "What is 2+2?" and she said: "4".', {1}),
+        (2, "What is 2+2? Nobody knew.", set()),
+        (3, "Q:Name the red planet. A:Mars", {2}),
+        (4, "Name the planet that is red.", set()),
+        (5, "问题：水的化学式是什么？答案是H2O。", {3}),
+        (6, "水是生命之源，化学是一门科学。", set()),
+        (7, "คำถามประเทศไทยมีเมืองหลวงชื่ออะไรคำตอบคือกรุงเทพ", {4}),
+        (8, "这本书是谁写的？我不知道。", {5}),
+    ]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark, answer="answer").collect()}
+    assert found == {(i, item) for i, _, held in rows for item in held}
