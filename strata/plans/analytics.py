@@ -162,33 +162,35 @@ def customer_segments_kmeans(spark: SparkSession, root: str, k: int = 5) -> Data
 
 
 def weekly_trend_forecast(
-    weekly: DataFrame, key: str, last_week: Column, window_weeks: int = 26, horizon: int = 8
+    weekly: DataFrame, key: str, last_week: Column, window_weeks: int | Column = 26, horizon: int = 8, half_life: float | None = None
 ) -> DataFrame:
     """Least-squares trend per key over the last ``window_weeks`` weeks, projected ahead.
 
-    ``weekly`` has (key, week, units) for weeks with sales only.  Weeks with
-    no sales count as zero without being materialised: the sums over x and
-    x^2 of the week index are closed-form, and only the sums over y and x*y
-    need the sales rows.  Forecasts are floored at zero.
+    A week weighs half as much as one that is ``half_life`` weeks younger; without
+    it, all weigh the same.  ``weekly`` has (key, week, units) for weeks with sales
+    only.  Weeks with no sales count as zero without being materialised: the sums
+    over the weeks' ages need no rows, and only those with units need the sales.
+    Forecasts are floored at zero.
     """
-    n = float(window_weeks)
-    first_week = F.date_sub(last_week, 7 * (window_weeks - 1))
-    x = (F.datediff(F.col("week"), first_week) / 7).cast("double")
-    inside = weekly.where((F.col("week") >= first_week) & (F.col("week") <= last_week))
-    sums = inside.groupBy(key).agg(F.sum("units").cast("double").alias("sy"), F.sum(x * F.col("units")).alias("sxy"))
-    sx = n * (n - 1) / 2
-    sxx = (n - 1) * n * (2 * n - 1) / 6
-    denom = n * sxx - sx * sx
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(denom) if denom else F.lit(0.0)
-    fitted = sums.withColumn("trend_per_week", slope).withColumn(
-        "level", (F.col("sy") - F.col("trend_per_week") * F.lit(sx)) / F.lit(n)
-    ).withColumn("avg_weekly_units", F.col("sy") / F.lit(n))
+    n = F.lit(window_weeks).cast("int")
+    weight = lambda age: F.pow(F.lit(0.5 ** (1 / half_life) if half_life else 1.0), age)
+    x = -F.datediff(last_week, F.col("week")) / 7  # 0 in the last week
+    y = weight(-x) * F.col("units")
+    inside = weekly.where((x <= 0) & (x > -n))
+    sums = inside.groupBy(key).agg(F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"))
+    ages = F.sequence(F.lit(0), F.col("weeks") - 1)
+    over = lambda power: F.aggregate(ages, F.lit(0.0), lambda total, age: total + weight(age) * F.pow(-age, F.lit(power)))
+    sums = sums.withColumn("weeks", n).withColumns({"s": over(0), "sx": over(1), "sxx": over(2)})
+    slope = F.try_divide(F.expr("s * sxy - sx * sy"), F.expr("s * sxx - sx * sx"))
+    fitted = sums.withColumn("trend_per_week", F.coalesce(slope, F.lit(0.0))).withColumn(
+        "level", F.expr("(sy - trend_per_week * sx) / s")
+    ).withColumn("avg_weekly_units", F.expr("sy / s"))
     steps = fitted.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     return steps.select(
         key,
         F.date_add(last_week, F.col("horizon") * 7).alias("week_start"),
         F.col("horizon").cast("int"),
-        F.greatest(F.lit(0.0), F.col("level") + F.col("trend_per_week") * (F.lit(n - 1) + F.col("horizon"))).alias(
+        F.greatest(F.lit(0.0), F.col("level") + F.col("trend_per_week") * F.col("horizon")).alias(
             "forecast_units"
         ),
         "avg_weekly_units",
@@ -196,12 +198,12 @@ def weekly_trend_forecast(
     )
 
 
-def product_demand_forecast(spark: SparkSession, root: str, window_weeks: int = 26, horizon: int = 8) -> DataFrame:
+def product_demand_forecast(spark: SparkSession, root: str, half_life: float = 13, horizon: int = 8) -> DataFrame:
     """Weekly units per active product for the next ``horizon`` weeks.
 
-    Trained on the last ``window_weeks`` full weeks (weeks start on Monday);
-    an unfinished last week is left out, as it would pull every trend down.
-    Active products that were not sold in the window get a zero forecast,
+    Trained on all full weeks (weeks start on Monday), of which recent ones weigh
+    more; unfinished first and last weeks are left out, as they would bend every
+    trend.  Active products that were never sold get a zero forecast,
     and discontinued products get none.
     """
     wh = Warehouse(spark, root)
@@ -212,6 +214,8 @@ def product_demand_forecast(spark: SparkSession, root: str, window_weeks: int =
     last_week = fact.agg(
         F.date_sub(F.date_trunc("week", F.date_add(F.max("OrderDate"), 1)).cast("date"), 7)
     ).scalar()
+    first_week = fact.agg(F.date_trunc("week", F.date_add(F.min("OrderDate"), 6)).cast("date")).scalar()
+    weeks = (F.datediff(last_week, first_week) / 7 + 1).cast("int")
     # Active products enter with a zero-unit row, so unsold ones get a zero
     # forecast; the zero adds nothing to the sums of sold products.
     active = wh.raw_products().where(
@@ -219,7 +223,7 @@ def product_demand_forecast(spark: SparkSession, root: str, window_weeks: int =
     ).select("ProductID").distinct()
     unsold = active.select("ProductID", last_week.alias("week"), F.lit(0).cast("long").alias("units"))
     inside = weekly.join(active, "ProductID", "left_semi").unionByName(unsold)
-    return weekly_trend_forecast(inside, "ProductID", last_week, window_weeks, horizon)
+    return weekly_trend_forecast(inside, "ProductID", last_week, weeks, horizon, half_life)
 
 
 # -------------------------------------------------------------------- churn

@@ -64,6 +64,22 @@ def test_trend_forecast_matches_least_squares(spark):
         assert r["week_start"] == last + dt.timedelta(days=7 * r["horizon"])
 
 
+def test_demand_forecast_uses_all_full_weeks(spark, sf_small):
+    fact = Warehouse(spark, sf_small).fact_sales_current().select("ProductID", "OrderDate", "Quantity").toPandas()
+    days = [d.date() if hasattr(d, "date") else d for d in fact["OrderDate"]]
+    monday = lambda d: d - dt.timedelta(days=d.weekday())
+    first, last = monday(min(days) + dt.timedelta(days=6)), monday(max(days) + dt.timedelta(days=1)) - dt.timedelta(days=7)
+    weeks = (last - first).days // 7 + 1
+    series = defaultdict(lambda: np.zeros(weeks))
+    for product, day, units in zip(fact["ProductID"], days, fact["Quantity"]):
+        if 0 <= (at := (monday(day) - first).days // 7) < weeks:
+            series[product][at] += units
+    weight = 0.5 ** (np.arange(weeks)[::-1] / 13)
+    for r in A.product_demand_forecast(spark, sf_small).collect():
+        slope, level = np.polyfit(np.arange(weeks), series[r["ProductID"]], 1, w=np.sqrt(weight))
+        assert math.isclose(r["forecast_units"], max(0.0, level + slope * (weeks - 1 + r["horizon"])), abs_tol=1e-6)
+
+
 def test_pair_affinity_matches_brute_force(spark, sf_small):
     out = {(r["product_a"], r["product_b"]): r for r in A.product_pair_affinity(spark, sf_small, min_orders=3).collect()}
     fact = Warehouse(spark, sf_small).fact_sales_current().select("OrderID", "ProductID").collect()
