@@ -100,6 +100,7 @@ def _verify(width: int, similarity: float):
     """Links within one block, or between two, and the links' connected parts."""
 
     def unit(table: pa.Table) -> pa.Table:
+        table = table.sort_by("rep")  # the first member of a part is then its smallest
         reps, copies, side = (table[c].to_numpy() for c in ("rep", "copies", "side"))
         grams, begin = shingles(*hash_words(table["text"].combine_chunks())[:2], width)
         owner = np.repeat(np.arange(len(reps)), np.diff(begin))
