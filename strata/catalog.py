@@ -1,9 +1,9 @@
 """Publishing relations by name.
 
-Layers are namespaces of the session catalog.  A published relation is a
-temporary view named after the relation (the names are unique across
-layers), so later layers read earlier ones by name with ``spark.table``.
-Publishing replaces an earlier definition, which makes a rerun safe.
+Layers are namespaces of the session catalog.  A published relation is a view
+stored in its layer, such as ``gold.v_fact_sales``, which other sessions on the
+same catalog find too.  Publishing replaces an earlier definition in one step,
+which makes a rerun safe.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ def ensure_layer(spark: SparkSession, layer: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
 
 
-def publish_view(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
-    """Publish ``df`` as view ``name`` of ``layer``, replacing an earlier one."""
+def publish_view(spark: SparkSession, sql: str, layer: str, name: str) -> DataFrame:
+    """Publish a query as view ``name`` of ``layer``, replacing an earlier one."""
     ensure_layer(spark, layer)
-    df.createOrReplaceTempView(name)
-    return spark.table(name)
+    spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {sql}")
+    return spark.table(f"{layer}.{name}")
 
 
 def row_count(df: DataFrame, name: str = "row_count") -> DataFrame:

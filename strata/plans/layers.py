@@ -12,34 +12,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import catalog
-from strata.plans import gold, silver
+from strata.plans import views
 from strata.plans.warehouse import Warehouse
+from strata.sources.landing import Landing
+
+
+def published(spark: SparkSession, root: str, layer: str, view: str) -> DataFrame:
+    """Publish a view, with those it reads, and read it by name."""
+    views.publish(Landing(spark, root), (layer, view))
+    return spark.table(f"{layer}.{view}")
 
 
 # raw layer ------------------------------------------------------------------
 
 def raw_customers(spark: SparkSession, root: str) -> DataFrame:
     """The current (latest) customer file under its declared text schema, unfiltered."""
-    df = Warehouse(spark, root).raw_customers()
-    return catalog.publish_view(spark, df, "raw", "v_customers")
+    return published(spark, root, "raw", "v_customers")
 
 
 def raw_orders(spark: SparkSession, root: str) -> DataFrame:
     """All order rows under the declared fourteen-column schema; dates and freight stay text."""
-    return catalog.publish_view(spark, Warehouse(spark, root).raw_orders(), "raw", "v_orders")
+    return published(spark, root, "raw", "v_orders")
 
 
 def raw_order_details(spark: SparkSession, root: str) -> DataFrame:
     """All order-line rows under the declared five-column numeric schema."""
-    return catalog.publish_view(spark, Warehouse(spark, root).raw_order_details(), "raw", "v_order_details")
+    return published(spark, root, "raw", "v_order_details")
 
 
 def raw_products(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.publish_view(spark, Warehouse(spark, root).raw_products(), "raw", "v_products")
+    """All product rows under the declared ten-column schema."""
+    return published(spark, root, "raw", "v_products")
 
 
 def raw_categories(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.publish_view(spark, Warehouse(spark, root).raw_categories(), "raw", "v_categories")
+    """All category rows under the declared three-column schema."""
+    return published(spark, root, "raw", "v_categories")
 
 
 def raw_orders_row_count(spark: SparkSession, root: str) -> DataFrame:
@@ -50,16 +58,18 @@ def raw_orders_row_count(spark: SparkSession, root: str) -> DataFrame:
 # silver layer -----------------------------------------------------------------
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.publish_view(spark, Warehouse(spark, root).silver_customers(), "silver", "v_customers_clean")
+    """Trimmed customers with an ID and a company name, without repeats."""
+    return published(spark, root, "silver", "v_customers_clean")
 
 
 def silver_orders(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.publish_view(spark, Warehouse(spark, root).silver_orders(), "silver", "v_orders_clean")
+    """Clean order rows with dates and freight converted, without repeats."""
+    return published(spark, root, "silver", "v_orders_clean")
 
 
 def silver_order_details(spark: SparkSession, root: str) -> DataFrame:
-    df = Warehouse(spark, root).silver_order_details()
-    return catalog.publish_view(spark, df, "silver", "v_order_details_clean")
+    """Order lines with both keys and a positive quantity, without repeats."""
+    return published(spark, root, "silver", "v_order_details_clean")
 
 
 def silver_orders_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -70,15 +80,18 @@ def silver_orders_latest(spark: SparkSession, root: str) -> DataFrame:
 # gold layer -------------------------------------------------------------------
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.publish_view(spark, Warehouse(spark, root).dim_customer(), "gold", "v_dim_customer")
+    """The distinct clean customers."""
+    return published(spark, root, "gold", "v_dim_customer")
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.publish_view(spark, Warehouse(spark, root).dim_product(), "gold", "v_dim_product")
+    """Products with their category name."""
+    return published(spark, root, "gold", "v_dim_product")
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.publish_view(spark, Warehouse(spark, root).fact_sales(), "gold", "v_fact_sales")
+    """Clean order lines joined to clean orders, with the line amount."""
+    return published(spark, root, "gold", "v_fact_sales")
 
 
 def fact_sales_current(spark: SparkSession, root: str) -> DataFrame:
@@ -98,28 +111,7 @@ def deploy(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     Returns the (layer, relation) pairs in publishing order.  Republishing
     replaces every definition, so running it twice gives the same views.
     """
-    for layer in catalog.LAYERS:
-        catalog.ensure_layer(spark, layer)
-    wh = Warehouse(spark, root)
-    published: list[tuple[str, str]] = []
-
-    def pub(layer: str, name: str, df: DataFrame) -> None:
-        catalog.publish_view(spark, df, layer, name)
-        published.append((layer, name))
-
-    pub("raw", "v_customers", wh.raw_customers())
-    pub("raw", "v_orders", wh.raw_orders())
-    pub("raw", "v_order_details", wh.raw_order_details())
-    pub("raw", "v_products", wh.raw_products())
-    pub("raw", "v_categories", wh.raw_categories())
-    t = spark.table
-    pub("silver", "v_customers_clean", silver.silver_customers_from(t("v_customers")))
-    pub("silver", "v_orders_clean", silver.silver_orders_from(t("v_orders")))
-    pub("silver", "v_order_details_clean", silver.silver_order_details_from(t("v_order_details")))
-    pub("gold", "v_dim_customer", gold.dim_customer_from(t("v_customers_clean")))
-    pub("gold", "v_dim_product", gold.dim_product_from(t("v_products"), t("v_categories")))
-    pub("gold", "v_fact_sales", gold.fact_from(t("v_order_details_clean"), t("v_orders_clean")))
-    return published
+    return views.publish(Landing(spark, root), *views.VIEWS)
 
 
 def deploy_warehouse_layers(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +122,7 @@ def deploy_warehouse_layers(spark: SparkSession, root: str) -> DataFrame:
     """
     parts = []
     for layer, name in deploy(spark, root):
-        counted = spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
+        counted = spark.table(f"{layer}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
         parts.append(counted.select(F.lit(layer).alias("layer"), F.lit(name).alias("relation"), "row_count"))
     out = parts[0]
     for p in parts[1:]:

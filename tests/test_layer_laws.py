@@ -15,7 +15,7 @@ def test_cleaning_customers_twice_changes_nothing(spark, sf_small):
 
 def test_deploying_twice_publishes_the_same_views(spark, sf_small):
     first = sorted(tuple(r) for r in layers.deploy_warehouse_layers(spark, sf_small).collect())
-    views = {name: rows_of_spark(spark.table(name)) for _, name, _ in first}
+    views = {f"{layer}.{name}": rows_of_spark(spark.table(f"{layer}.{name}")) for layer, name, _ in first}
     second = sorted(tuple(r) for r in layers.deploy_warehouse_layers(spark, sf_small).collect())
     assert first == second
     for name, rows in views.items():
