@@ -1,28 +1,25 @@
 """Incremental loads: landing-day batches merged into stored tables.
 
-The stored tables are Parquet folders partitioned by an OrderID range
-bucket, ``pmod(OrderID div width, buckets)``.  Orders get their IDs in order
-date order, so a day's batch touches few buckets, and each commit rewrites
-only the touched buckets (dynamic partition overwrite).  Spark stages the
-new partitions and swaps them in at job commit, after every task has read
-the old files, so a single-table merge may read the folder it replaces.
-When one commit writes several tables that feed each other, the merged
-rows are pinned with reliable checkpoints first, so no write reads files
-an earlier write of the same commit has replaced.
-
-Every merge is idempotent (distinct lines, latest version per order), so a
-batch that is applied twice, or re-applied after a crash before its ledger
-entry was written, changes nothing.  The ledger records each landing day
-once its commit succeeded; a restart resumes at the first day missing from
-it.  Applying several consecutive days in one commit gives the same result
-as applying them one by one, because both merges are associative; the
-``days_per_commit`` setting trades commit frequency for throughput.
+The tables of a load are cut by OrderID range.  A commit writes the touched
+ranges of all its tables to new folders and then appends one file to the log,
+which makes them current together with the landed files they came from.  A
+written folder never changes, so a merge may read what it replaces, and a stop
+at any point leaves the last committed state readable.
+
+A landing day is merged while the log lacks one of its files, so a file that
+lands later on a merged day is loaded by the next run.  Every merge is
+idempotent (distinct lines, latest version per order), so merging a day again
+changes nothing, and days merged together give the same tables as one by one.
+
+A store has one writer at a time.  Folders that no longer count stay on disk.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +28,6 @@ from pyspark.sql import functions as F
 from strata import schemas as S
 from strata.plans import gold, silver
 from strata.sources import landing as L
-from strata.session import checkpoint_dir
 
 ORDER_STATE_COLUMNS = [*S.ORDER_COLUMNS, "landed_at"]
 LINE_STATE_COLUMNS = [*S.ORDER_DETAIL_COLUMNS, "arrival"]
@@ -39,88 +35,93 @@ LINE_STATE_COLUMNS = [*S.ORDER_DETAIL_COLUMNS, "arrival"]
 
 @dataclass(frozen=True)
 class Buckets:
-    """OrderID range buckets: ``pmod(OrderID div width, count)``."""
+    """OrderID ranges of ``width`` numbers, so their number grows with the orders and not their size."""
 
-    width: int = 10_000
-    count: int = 64
+    width: int = 1 << 20
 
     def of(self, col: str = "OrderID") -> Column:
-        return F.pmod(F.floor(F.col(col) / F.lit(self.width)), F.lit(self.count)).cast("int")
+        return F.floor(F.col(col) / F.lit(self.width)).cast("long")
+
+    def touched(self, *tables: DataFrame) -> list[int]:
+        """The ranges that hold rows of the tables."""
+        found = reduce(DataFrame.union, [t.select(self.of().alias("bucket")) for t in tables])
+        return [r.bucket for r in found.distinct().collect()]
 
 
 class Store:
-    """Folders of one incremental load: state tables, quarantine and ledger."""
+    """Tables in immutable folders, and the log that says which of them count.
+
+    A log entry names either the folder of a table's part (null: the part is
+    empty) or a landed file that a job has merged.  The latest entry of a part counts.
+    """
+
+    LOG = "version long, name string, part string, folder string, source_file string"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._known: set[str] = set()
-
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
-
-    def exists(self, name: str) -> bool:
-        """Whether the table has been written (tables are never removed)."""
-        if name in self._known:
-            return True
+        self._staged: list[tuple[str, str, str | None]] = []
+        entries = self.log().where("source_file is null").groupBy("name", "part")
+        self._folders: dict[str, dict[str, str | None]] = {}
+        self._version = 0
+        for r in entries.agg(F.max_by("folder", "version").alias("folder"), F.max("version").alias("version")).collect():
+            self._folders.setdefault(r.name, {})[r.part] = r.folder
+            self._version = max(self._version, r.version)
+
+    def log(self) -> DataFrame:
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            return self.spark.read.schema(self.LOG).parquet(f"{self.folder}/log")
         except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return False
-            raise
-        self._known.add(name)
-        return True
-
-    def read(self, name: str) -> DataFrame | None:
-        return self.spark.read.parquet(self.path(name)) if self.exists(name) else None
-
-    def overwrite_buckets(self, df: DataFrame, name: str) -> None:
-        """Replace the bucket partitions present in ``df``; others stay."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path(name))
-        )
-
-    def append(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
-        w = df.write.mode("append")
-        if partition_by:
-            w = w.partitionBy(partition_by)
-        w.parquet(self.path(name))
-
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .parquet(self.path(name))
-        )
-
-    def merged_days(self, job: str) -> set[dt.date]:
-        ledger = self.read("_ledger")
-        if ledger is None:
-            return set()
-        rows = ledger.where(F.col("job") == job).select("day").distinct().collect()
-        return {r["day"] for r in rows}
-
-    def record(self, job: str, days: list[dt.date]) -> None:
-        rows = [(job, d) for d in days]
-        self.append(self.spark.createDataFrame(rows, "job string, day date"), "_ledger")
-
-
-def landing_days(*tables: DataFrame) -> list[dt.date]:
-    """Distinct landing days (calendar date of landed_at) across the tables, in order.
-
-    One row per calendar day reaches the driver: the list of batches, not
-    the data.
-    """
-    days = None
-    for t in tables:
-        d = t.select(F.to_date("landed_at").alias("day")).distinct()
-        days = d if days is None else days.unionByName(d).distinct()
-    return sorted(r["day"] for r in days.collect())
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.LOG)
+
+    def read(self, name: str, parts: list | None = None) -> DataFrame | None:
+        """The committed rows of a table, or of some of its parts; None if there are none."""
+        folders = self._folders.get(name, {})
+        chosen = folders.values() if parts is None else [folders.get(str(p)) for p in parts]
+        return self._open([f for f in chosen if f])
+
+    def _open(self, folders: list[str]) -> DataFrame | None:
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def stage(self, df: DataFrame, name: str, by: str, parts: list) -> DataFrame | None:
+        """Write new contents for some parts of a table; they count from the next commit on.
+
+        A part without rows becomes empty.  Returns the written rows.
+        """
+        folder = f"{self.folder}/{name}/{uuid4().hex}"
+        df.withColumn("part", F.col(by).cast("string")).write.partitionBy("part").parquet(folder)
+        written = {r.part for r in self.spark.read.schema("part string").parquet(folder).distinct().collect()} if parts else set()
+        folders = {str(p): f"{folder}/part={p}" if str(p) in written else None for p in parts}
+        self._staged += [(name, part, path) for part, path in folders.items()]
+        return self._open([f for f in folders.values() if f])
+
+    def commit(self, job: str = "", files: DataFrame | None = None) -> None:
+        """Make all staged parts current, and record the (day, source_file) rows that ``job`` has merged.
+
+        The entries go into one file, which appears in the log at once or not at all.
+        """
+        self._version += 1
+        entries = self.spark.createDataFrame([(self._version, *s, None) for s in self._staged], self.LOG)
+        if files is not None:
+            version, none = F.lit(self._version).cast("long"), F.lit(None).cast("string")
+            entries = entries.union(files.select(version, F.lit(job), F.col("day").cast("string"), none, "source_file"))
+        entries.coalesce(1).write.mode("append").parquet(f"{self.folder}/log")
+        for name, part, folder in self._staged:
+            self._folders.setdefault(name, {})[part] = folder
+        self._staged = []
+
+    def merged_files(self, job: str) -> DataFrame:
+        """(day, source_file) of the landed files that a job has merged."""
+        merged = self.log().where((F.col("name") == job) & F.col("source_file").isNotNull())
+        return merged.select(F.col("part").cast("date").alias("day"), "source_file").distinct()
+
+
+def landed_files(*tables: DataFrame) -> DataFrame:
+    """(day, source_file) of the landed tables; the day is the calendar date of landed_at."""
+    files = [t.select(F.to_date("landed_at").alias("day"), "source_file").distinct() for t in tables]
+    return reduce(DataFrame.union, files).distinct()
 
 
 def _in_days(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -132,8 +133,22 @@ def _in_days(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     return df.where((F.col("landed_at") >= lo) & (F.col("landed_at") < hi))
 
 
-def _groups(days: list[dt.date], size: int) -> list[list[dt.date]]:
-    return [days[i : i + size] for i in range(0, len(days), size)]
+def _batches(store: Store, job: str, files: DataFrame, days_per_commit: int, history: int) -> list[list[dt.date]]:
+    """The days with files that are not merged yet, in the groups that are committed together.
+
+    All but the last ``history`` days of a first load are one group, if ``history`` is given.
+    One row per calendar day reaches the driver: the list of batches, not the data.
+    """
+    new = files.join(store.merged_files(job), ["day", "source_file"], "left_anti")
+    days = sorted(r.day for r in new.select("day").distinct().collect())
+    first = len(days) - history if history and store._version == 0 else 0
+    groups = [days[:first]] if first > 0 else []
+    return groups + [days[i : i + days_per_commit] for i in range(max(first, 0), len(days), days_per_commit)]
+
+
+def _quarantine(store: Store, rejected: DataFrame, name: str, days: list[dt.date]) -> None:
+    """Replace the rejected rows of some landing days."""
+    store.stage(rejected.withColumn("landing_day", F.to_date("landed_at")), name, "landing_day", days)
 
 
 def latest_orders(rows: DataFrame) -> DataFrame:
@@ -154,20 +169,12 @@ def distinct_lines(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*S.ORDER_DETAIL_COLUMNS).agg(F.min("arrival").alias("arrival"))
 
 
-def _touched(store_df: DataFrame | None, touched: DataFrame) -> DataFrame | None:
-    """Stored rows of the touched buckets (partition pruning via the semi-join)."""
-    if store_df is None:
-        return None
-    return store_df.join(touched, "bucket", "left_semi")
-
-
 def merge_orders(store: Store, new_valid: DataFrame, buckets: Buckets, table: str = "orders_clean") -> None:
     """Upsert valid order rows into the stored table by OrderID (the latest landed wins)."""
-    new = new_valid.select(*ORDER_STATE_COLUMNS).withColumn("bucket", buckets.of())
-    touched = new.select("bucket").distinct()
-    old = _touched(store.read(table), touched)
-    merged = latest_orders(new if old is None else new.unionByName(old)).withColumn("bucket", buckets.of())
-    store.overwrite_buckets(merged, table)
+    touched = buckets.touched(new_valid)
+    new, old = new_valid.select(*ORDER_STATE_COLUMNS), store.read(table, touched)
+    merged = latest_orders(new if old is None else new.union(old.select(*ORDER_STATE_COLUMNS)))
+    store.stage(merged.withColumn("bucket", buckets.of()), table, "bucket", touched)
 
 
 def merge_orders_incremental(
@@ -177,26 +184,23 @@ def merge_orders_incremental(
     days_per_commit: int = 1,
     max_commits: int | None = None,
     buckets: Buckets = Buckets(),
+    history: int = 0,
 ) -> DataFrame:
     """Merge landed order files, day by day, into a stored clean orders table.
 
-    Rejected rows of each batch go to a quarantine table partitioned by
-    landing day.  Stops after ``max_commits`` commits when given (to resume
-    later); otherwise runs until every landing day is merged.  Returns the
-    stored table.
+    Rejected rows of each batch go to a quarantine table by landing day.  Stops
+    after ``max_commits`` commits when given (to resume later); otherwise runs
+    until every landed file is merged.  With ``history``, a first load merges
+    all but that many of the last days in one commit.  Returns the stored table.
     """
     store = Store(spark, store_folder or _default_store(spark, "orders_incremental"))
     raw = L.raw_orders_from(L.Landing(spark, root).order_headers(), keep=("source_file", "landed_at"))
-    done = store.merged_days("orders")
-    pending = [d for d in landing_days(raw) if d not in done]
-    for n, group in enumerate(_groups(pending, days_per_commit)):
-        if max_commits is not None and n >= max_commits:
-            break
-        batch = _in_days(raw, group[0], group[-1])
-        rejected = silver.quarantine_orders_from(batch).withColumn("landing_day", F.to_date("landed_at"))
-        store.replace_partitions(rejected, "quarantine_orders", "landing_day")
+    files = landed_files(raw)
+    for days in _batches(store, "orders", files, days_per_commit, history)[:max_commits]:
+        batch = _in_days(raw, days[0], days[-1])
+        _quarantine(store, silver.quarantine_orders_from(batch), "quarantine_orders", days)
         merge_orders(store, silver.valid_orders(batch, keep=("landed_at",)), buckets)
-        store.record("orders", group)
+        store.commit("orders", files.where(F.col("day").between(days[0], days[-1])))
     return stored_orders(store)
 
 
@@ -209,76 +213,39 @@ def stored_orders(store: Store) -> DataFrame:
 
 
 def _default_store(spark: SparkSession, name: str) -> str:
-    import uuid
-
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{base}/strata_{name}_{uuid.uuid4().hex[:8]}"
+    return f"{base}/strata_{name}_{uuid4().hex[:8]}"
 
 
 # ------------------------------------------------------------- sales fact
 
 
 def apply_sales_batch(
-    store: Store, new_orders: DataFrame | None, new_lines: DataFrame | None, buckets: Buckets
-) -> DataFrame | None:
-    """Merge new valid orders and lines, then rebuild the fact of touched buckets.
+    store: Store, new_orders: DataFrame, new_lines: DataFrame, buckets: Buckets
+) -> tuple[DataFrame | None, list[int]]:
+    """Merge new valid orders and lines, then rebuild the fact of the touched ranges.
 
     ``new_orders`` holds valid cleaned orders with landed_at; ``new_lines``
     valid lines with ``arrival``.  Lines whose order has not landed stay in
     the line state and enter the fact when the order arrives; a newer order
     version rewrites the fact rows of its order; a resent line is absorbed
-    by the distinct line state.  Returns the rebuilt fact rows of the
-    touched buckets (with ``arrival`` and ``bucket``), or None.
+    by the distinct line state.  Nothing counts before the caller commits.
+    Returns the rebuilt fact rows (with ``arrival`` and ``bucket``), or None,
+    and the touched ranges.
     """
-    spark = store.spark
-    checkpoint_dir(spark)
-    parts = []
-    if new_orders is not None:
-        parts.append(new_orders.select(F.col("OrderID")))
-    if new_lines is not None:
-        parts.append(new_lines.select(F.col("OrderID")))
-    if not parts:
-        return None
-    ids = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    touched = ids.select(buckets.of().alias("bucket")).distinct()
-
-    # Orders state.
-    old_orders = _touched(store.read("orders_state"), touched)
-    rows = None
-    if new_orders is not None:
-        rows = new_orders.select(*ORDER_STATE_COLUMNS)
-    if old_orders is not None:
-        old = old_orders.select(*ORDER_STATE_COLUMNS)
-        rows = old if rows is None else rows.unionByName(old)
-    orders = None
-    if rows is not None:
-        orders = latest_orders(rows).withColumn("bucket", buckets.of()).checkpoint(eager=True)
-
-    # Line state.
-    old_lines = _touched(store.read("lines_state"), touched)
-    lrows = None
-    if new_lines is not None:
-        lrows = new_lines.select(*LINE_STATE_COLUMNS)
-    if old_lines is not None:
-        lrows = old_lines.select(*LINE_STATE_COLUMNS) if lrows is None else lrows.unionByName(old_lines.select(*LINE_STATE_COLUMNS))
-    lines = None
-    if lrows is not None:
-        lines = distinct_lines(lrows).withColumn("bucket", buckets.of()).checkpoint(eager=True)
-
-    if orders is not None:
-        store.overwrite_buckets(orders, "orders_state")
-    if lines is not None:
-        store.overwrite_buckets(lines, "lines_state")
-    if orders is not None and lines is not None:
-        # Fact rows never disappear (states only grow), so rewriting the
-        # touched buckets that have fact rows keeps the whole fact current.
-        fact = gold.fact_from(lines.drop("bucket"), orders.drop("bucket"), line_extra=("arrival",))
-        # A join of the two pinned states: recomputing it never touches the
-        # replaced state files.
-        fact = fact.withColumn("bucket", buckets.of())
-        store.overwrite_buckets(fact, "fact")
-        return fact
-    return None
+    touched = buckets.touched(new_orders, new_lines)
+
+    def merged(new: DataFrame, name: str, columns: list[str], merge) -> DataFrame | None:
+        new, old = new.select(*columns), store.read(name, touched)
+        rows = merge(new if old is None else new.union(old.select(*columns)))
+        return store.stage(rows.withColumn("bucket", buckets.of()), name, "bucket", touched)
+
+    orders = merged(new_orders, "orders_state", ORDER_STATE_COLUMNS, latest_orders)
+    lines = merged(new_lines, "lines_state", LINE_STATE_COLUMNS, distinct_lines)
+    if orders is None or lines is None:
+        return None, touched
+    fact = gold.fact_from(lines.drop("bucket"), orders.drop("bucket"), line_extra=("arrival",))
+    return store.stage(fact.withColumn("bucket", buckets.of()), "fact", "bucket", touched), touched
 
 
 def incremental_fact_load(
@@ -288,31 +255,24 @@ def incremental_fact_load(
     days_per_commit: int = 1,
     max_commits: int | None = None,
     buckets: Buckets = Buckets(),
+    history: int = 0,
 ) -> DataFrame:
-    """Load the sales fact landing day by landing day; returns the stored fact."""
+    """Load the sales fact landing day by landing day; returns the stored fact.
+
+    Options are as in :func:`merge_orders_incremental`.
+    """
     store = Store(spark, store_folder or _default_store(spark, "fact_incremental"))
     land = L.Landing(spark, root)
     raw_orders = L.raw_orders_from(land.order_headers(), keep=("source_file", "landed_at"))
     raw_lines = L.raw_order_details_from(land.order_lines(), keep=("source_file", "landed_at"))
-    done = store.merged_days("fact")
-    pending = [d for d in landing_days(raw_orders, raw_lines) if d not in done]
-    for n, group in enumerate(_groups(pending, days_per_commit)):
-        if max_commits is not None and n >= max_commits:
-            break
-        ob = _in_days(raw_orders, group[0], group[-1])
-        lb = _in_days(raw_lines, group[0], group[-1])
-        store.replace_partitions(
-            silver.quarantine_orders_from(ob).withColumn("landing_day", F.to_date("landed_at")), "quarantine_orders", "landing_day"
-        )
-        store.replace_partitions(
-            silver.quarantine_order_lines_from(lb).withColumn("landing_day", F.to_date("landed_at")),
-            "quarantine_order_lines",
-            "landing_day",
-        )
-        new_orders = silver.valid_orders(ob, keep=("landed_at",))
-        new_lines = silver.valid_order_lines(lb, keep=("landed_at",)).withColumnRenamed("landed_at", "arrival")
-        apply_sales_batch(store, new_orders, new_lines, buckets)
-        store.record("fact", group)
+    files = landed_files(raw_orders, raw_lines)
+    for days in _batches(store, "fact", files, days_per_commit, history)[:max_commits]:
+        orders, lines = _in_days(raw_orders, days[0], days[-1]), _in_days(raw_lines, days[0], days[-1])
+        _quarantine(store, silver.quarantine_orders_from(orders), "quarantine_orders", days)
+        _quarantine(store, silver.quarantine_order_lines_from(lines), "quarantine_order_lines", days)
+        arrived = silver.valid_order_lines(lines, keep=("landed_at",)).withColumnRenamed("landed_at", "arrival")
+        apply_sales_batch(store, silver.valid_orders(orders, keep=("landed_at",)), arrived, buckets)
+        store.commit("fact", files.where(F.col("day").between(days[0], days[-1])))
     return stored_fact(store)
 
 
@@ -335,27 +295,15 @@ def stored_fact(store: Store) -> DataFrame:
     return df.select(*S.FACT_COLUMNS)
 
 
-CATCH_UP_DAYS_PER_COMMIT = 62
-
-
-def incremental_fact_load_catch_up(spark: SparkSession, root: str) -> DataFrame:
-    """Catch the stored fact up with every landed day, about two months per commit.
-
-    The ledger still records each landing day; grouping days into fewer
-    commits only saves per-commit overhead and gives the same table.
-    """
-    return incremental_fact_load(spark, root, days_per_commit=CATCH_UP_DAYS_PER_COMMIT)
+#: Landing days that a first load commits one by one, after all earlier ones together.
+DAILY = 5
 
 
-def merge_orders_incremental_catch_up(spark: SparkSession, root: str) -> DataFrame:
-    """Catch the stored clean orders up with every landed day, about two months per commit."""
-    return merge_orders_incremental(spark, root, days_per_commit=CATCH_UP_DAYS_PER_COMMIT)
+def incremental_fact_load_from_history(spark: SparkSession, root: str) -> DataFrame:
+    """A new store of the sales fact: its history in one commit, then a commit per landing day."""
+    return incremental_fact_load(spark, root, history=DAILY)
 
 
-__all__ = [
-    "Buckets",
-    "Store",
-    "apply_sales_batch",
-    "incremental_fact_load",
-    "merge_orders_incremental",
-]
+def merge_orders_from_history(spark: SparkSession, root: str) -> DataFrame:
+    """A new store of clean orders: its history in one commit, then a commit per landing day."""
+    return merge_orders_incremental(spark, root, history=DAILY)

@@ -6,24 +6,31 @@ to a Parquet sink whose commit log makes the output exactly-once, and route
 rejected rows to a quarantine sink.
 
 The sales stream reads order and line files as one tagged stream and hands
-each micro-batch to :func:`strata.plans.incremental.apply_sales_batch`,
-which merges it into bucketed state tables and rewrites the fact of the
-touched buckets.  The merge is idempotent, so a micro-batch replayed after
-a failure changes nothing.  Per (bucket, day) partial aggregates of on-time
-lines and the late lines are maintained alongside, so the daily revenue is
-a small aggregate over them.
+each micro-batch to :func:`strata.plans.incremental.apply_sales_batch`, which
+merges it into the stored tables of the touched OrderID ranges.  All tables of
+a micro-batch are committed at once, and the merge is idempotent, so a
+micro-batch replayed after a failure changes nothing.  Per (range, day) partial
+aggregates of on-time lines and the late lines are maintained alongside, so the
+daily revenue is a small aggregate over them.  Once the arrivals pass a day's
+cutoff, its revenue is stored as finalized.  No later line changes it, but a
+later order row can, and then the day is restated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata import schemas as S
-from strata.plans import silver
-from strata.plans.incremental import Buckets, Store, apply_sales_batch
+from strata.plans import gold, silver
+from strata.plans.incremental import Buckets, Store, apply_sales_batch, distinct_lines, stored_fact
+from strata.plans.warehouse import Warehouse
+from strata.session import checkpoint_dir
 from strata.sources import landing as L
 
 LANDED_ORDERS = T.StructType(
@@ -108,44 +115,43 @@ def sales_batch_writer(store: Store, buckets: Buckets):
     """The foreachBatch function of the sales stream."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         orders = batch.where(F.col("kind") == "order").select("o.*")
         lines = batch.where(F.col("kind") == "line").select("l.*")
-        store.replace_partitions(
-            silver.quarantine_orders_from(orders).withColumn("batch_id", F.lit(batch_id)), "quarantine_orders", "batch_id"
-        )
-        store.replace_partitions(
-            silver.quarantine_order_lines_from(lines).withColumn("batch_id", F.lit(batch_id)),
-            "quarantine_order_lines",
-            "batch_id",
-        )
+        for name, rejected in (
+            ("quarantine_orders", silver.quarantine_orders_from(orders)),
+            ("quarantine_order_lines", silver.quarantine_order_lines_from(lines)),
+        ):
+            store.stage(rejected.withColumn("batch_id", F.lit(batch_id)), name, "batch_id", [batch_id])
         new_orders = silver.valid_orders(orders, keep=("landed_at",))
         new_lines = silver.valid_order_lines(lines, keep=("landed_at",)).withColumnRenamed("landed_at", "arrival")
-        fact = apply_sales_batch(store, new_orders, new_lines, buckets)
+        fact, touched = apply_sales_batch(store, new_orders, new_lines, buckets)
         if fact is not None:
-            cutoff = F.to_timestamp_ntz(F.date_add("OrderDate", ON_TIME_DAYS))
-            on_time = F.col("arrival") < cutoff
+            on_time = F.col("arrival") < _cutoff("OrderDate")
             parts = fact.where(on_time).groupBy("bucket", F.col("OrderDate").alias("day")).agg(
                 F.count(F.lit(1)).alias("lines"), F.sum("LineAmount").alias("net")
             )
-            # One empty marker row per rebuilt bucket, so a bucket whose on-time
-            # (or late) rows all moved away is still replaced; readers skip it.
-            markers = fact.select("bucket").distinct()
-            store.overwrite_buckets(parts.unionByName(markers, allowMissingColumns=True), "daily_parts")
-            late = fact.where(~on_time).select(
-                "OrderID",
-                "ProductID",
-                "Quantity",
-                "LineAmount",
-                "OrderDate",
-                F.col("arrival"),
-                F.timestamp_diff("DAY", cutoff, F.col("arrival")).cast("int").alias("days_late"),
-                "bucket",
-            )
-            store.overwrite_buckets(late.unionByName(markers, allowMissingColumns=True), "late_lines")
+            store.stage(parts, "daily_parts", "bucket", touched)
+            store.stage(_late(fact.where(~on_time), "bucket"), "late_lines", "bucket", touched)
+        store.commit()
+        latest = new_lines.agg(F.max("arrival")).first()[0]
+        if latest is not None:
+            finalize_days(store, latest, batch_id)
+        batch.unpersist()
 
     return write
 
 
+def finalize_days(store: Store, latest: dt.datetime, batch_id: int) -> None:
+    """Store the revenue of the days whose cutoff the latest arrival has passed, once each."""
+    due = daily_revenue(store).where(_cutoff("day") <= F.lit(latest).cast("timestamp_ntz"))
+    done = store.read("finalized_days")
+    if done is not None:
+        due = due.join(done, "day", "left_anti")
+    store.stage(due.withColumn("batch_id", F.lit(batch_id)), "finalized_days", "batch_id", [batch_id])
+    store.commit()
+
+
 def run_sales_stream(
     spark: SparkSession,
     orders_folder: str,
@@ -170,30 +176,27 @@ def run_sales_stream(
     return query
 
 
-def stored_fact(store: Store) -> DataFrame:
-    from strata.plans.incremental import stored_fact as read_fact
-
-    return read_fact(store)
+REVENUE = "day date, lines long, net_revenue decimal(28,2)"
 
 
-def daily_revenue(store: Store, finalized_only: bool = False) -> DataFrame:
-    """Daily on-time revenue from the stored per-bucket parts.
-
-    With ``finalized_only`` only days whose cutoff lies before the latest
-    arrival seen are returned (days that no further on-time line can reach,
-    unless its order header lands later still).
-    """
+def daily_revenue(store: Store) -> DataFrame:
+    """Daily on-time revenue as the rows read so far give it."""
     parts = store.read("daily_parts")
     if parts is None:
-        return store.spark.createDataFrame([], "day date, lines long, net_revenue decimal(28,2)")
-    out = parts.where(F.col("day").isNotNull()).groupBy("day").agg(
+        return store.spark.createDataFrame([], REVENUE)
+    return parts.groupBy("day").agg(
         F.sum("lines").cast("long").alias("lines"),
         F.coalesce(F.sum("net"), F.lit(0)).cast("decimal(28,2)").alias("net_revenue"),
     )
-    if finalized_only:
-        seen = store.read("lines_state").agg(F.max("arrival")).scalar()
-        out = out.where(F.to_timestamp_ntz(F.date_add("day", ON_TIME_DAYS)) <= seen)
-    return out
+
+
+def restated_days(store: Store) -> DataFrame:
+    """Days whose revenue is no longer what was finalized, with both values."""
+    done = store.read("finalized_days")
+    done = store.spark.createDataFrame([], REVENUE) if done is None else done.select("day", "lines", "net_revenue")
+    then = done.select("day", F.col("lines").alias("finalized_lines"), F.col("net_revenue").alias("finalized_revenue"))
+    now = then.join(daily_revenue(store), "day", "left").fillna(0, ["lines", "net_revenue"])
+    return now.where("lines <> finalized_lines or net_revenue <> finalized_revenue")
 
 
 def late_lines(store: Store) -> DataFrame:
@@ -204,10 +207,48 @@ def late_lines(store: Store) -> DataFrame:
             "OrderID long, ProductID long, Quantity int, LineAmount decimal(18,2), OrderDate date, "
             "arrival timestamp_ntz, days_late int",
         )
-    return df.where(F.col("OrderID").isNotNull()).drop("bucket")
+    return df.drop("bucket")
+
+
+# ------------------------------------------------ streams over landed tables
+
 
+def _landed(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{table}.parquet*"  # a table may be a single file, which a stream reads by pattern only
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid4().hex}"
+
+
+def stream_silver_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed orders into a new silver table, and return it."""
+    work = _new_folder(spark, "orders-stream")
+    run_silver_orders_stream(spark, _landed(root, "order_headers"), f"{work}/silver", f"{work}/quarantine", f"{work}/checkpoint")
+    return spark.read.schema(Warehouse(spark, root).silver_orders().schema).parquet(f"{work}/silver")
+
+
+def _streamed_sales(spark: SparkSession, root: str) -> Store:
+    work = _new_folder(spark, "sales-stream")
+    landed = _landed(root, "order_headers"), _landed(root, "order_lines")
+    run_sales_stream(spark, *landed, f"{work}/store", f"{work}/checkpoint")
+    return Store(spark, f"{work}/store")
+
+
+def stream_fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed orders and lines into a new store, and return its sales fact."""
+    return stored_fact(_streamed_sales(spark, root))
+
+
+def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue of the lines that arrived in time, from a stream into a new store."""
+    return daily_revenue(_streamed_sales(spark, root))
+
+
+def stream_late_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines that arrived after their day's cutoff, from a stream into a new store."""
+    return late_lines(_streamed_sales(spark, root))
+
 
 # ------------------------------------------------------- batch definitions
 
@@ -219,28 +260,28 @@ def fact_with_arrival(spark: SparkSession, root: str) -> DataFrame:
     daily revenue and late lines must equal what this gives once every file
     has been read.
     """
-    from strata.plans.incremental import distinct_lines
-    from strata.plans import gold
-    from strata.plans.warehouse import Warehouse
-
     wh = Warehouse(spark, root)
     raw_lines = wh.raw_order_details(keep=("landed_at",))
     lines = distinct_lines(silver.valid_order_lines(raw_lines, keep=("landed_at",)).withColumnRenamed("landed_at", "arrival"))
     return gold.fact_from(lines, wh.silver_orders_latest(), line_extra=("arrival",))
 
 
-def _cutoff() -> "F.Column":
-    return F.to_timestamp_ntz(F.date_add("OrderDate", ON_TIME_DAYS))
+def _cutoff(day: str) -> Column:
+    """The moment from which a line of this order date is late."""
+    return F.to_timestamp_ntz(F.date_add(day, ON_TIME_DAYS))
+
+
+def _late(fact: DataFrame, *keep: str) -> DataFrame:
+    days = F.timestamp_diff("DAY", _cutoff("OrderDate"), F.col("arrival")).cast("int")
+    return fact.select("OrderID", "ProductID", "Quantity", "LineAmount", "OrderDate", "arrival", days.alias("days_late"), *keep)
 
 
 def daily_revenue_batch(spark: SparkSession, root: str) -> DataFrame:
-    fact = fact_with_arrival(spark, root).where(F.col("arrival") < _cutoff())
+    fact = fact_with_arrival(spark, root).where(F.col("arrival") < _cutoff("OrderDate"))
     return fact.groupBy(F.col("OrderDate").alias("day")).agg(
         F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("LineAmount"), F.lit(0)).cast("decimal(28,2)").alias("net_revenue")
     )
 
 
 def late_lines_batch(spark: SparkSession, root: str) -> DataFrame:
-    fact = fact_with_arrival(spark, root).where(F.col("arrival") >= _cutoff())
-    days = F.timestamp_diff("DAY", _cutoff(), F.col("arrival")).cast("int")
-    return fact.select("OrderID", "ProductID", "Quantity", "LineAmount", "OrderDate", "arrival", days.alias("days_late"))
+    return _late(fact_with_arrival(spark, root).where(F.col("arrival") >= _cutoff("OrderDate")))

@@ -53,9 +53,9 @@ LINES = [
 ]
 
 
-def _write_landing(folder):
+def _write_landing(folder, headers=ORDERS):
     orders = pa.Table.from_pylist(
-        ORDERS,
+        headers,
         schema=pa.schema(
             [(f.name, pa.int64() if f.name == "OrderID" else pa.int32() if f.name in ("EmployeeID", "ShipVia") else pa.string())
              for f in S.ORDERS]
@@ -104,9 +104,12 @@ def test_merge_is_idempotent_when_a_day_is_applied_twice(spark, landing, tmp_pat
     from strata.plans import silver
 
     valid = silver.valid_orders(wh.raw_orders(keep=("landed_at",)), keep=("landed_at",))
-    I.merge_orders(store, valid, I.Buckets())
+    I.merge_orders(store, valid, I.Buckets(width=2))
+    assert I.stored_orders(store).count() == 0  # nothing counts before the commit
+    store.commit()
     once = rows_of_spark(I.stored_orders(store))
-    I.merge_orders(store, valid, I.Buckets())
+    I.merge_orders(store, valid, I.Buckets(width=2))
+    store.commit()
     assert_same_rows(rows_of_spark(I.stored_orders(store)), once, "twice")
 
 
@@ -118,5 +121,50 @@ def test_incremental_fact_equals_current_fact(spark, landing, tmp_path, days_per
     expect = Warehouse(spark, landing).fact_sales_current()
     assert_same_rows(rows_of_spark(final), rows_of_spark(expect), "fact")
     assert {r["OrderID"] for r in final.collect()} == {1, 2, 3}
-    quarantined = spark.read.parquet(os.path.join(store, "quarantine_order_lines")).count()
-    assert quarantined == 1
+    assert I.Store(spark, store).read("quarantine_order_lines").count() == 1
+
+
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("step, every", [("stage", 4), ("commit", 2)])
+def test_a_stop_at_any_step_loses_nothing(spark, landing, tmp_path, monkeypatch, step, every):
+    store, narrow = str(tmp_path / "store"), I.Buckets(width=2)
+    whole, calls = getattr(I.Store, step), []
+
+    def stopping(self, *args):
+        calls.append(args)
+        if len(calls) % every == 0:
+            raise Stopped
+        return whole(self, *args)
+
+    monkeypatch.setattr(I.Store, step, stopping)
+    stops, before = 0, []
+    while True:
+        try:
+            I.incremental_fact_load(spark, landing, store, days_per_commit=3, buckets=narrow)
+            break
+        except Stopped:
+            stops += 1
+            rows = rows_of_spark(I.stored_fact(I.Store(spark, store)))
+            assert len(rows) >= len(before)  # the last committed fact is still readable
+            before = rows
+            if step == "stage":
+                monkeypatch.setattr(I.Store, step, whole)
+    assert stops
+    assert_same_rows(rows_of_spark(I.stored_fact(I.Store(spark, store))), rows_of_spark(Warehouse(spark, landing).fact_sales_current()), "fact")
+
+
+def test_a_file_that_lands_later_on_a_merged_day_is_loaded(spark, landing, tmp_path):
+    store = str(tmp_path / "store")
+    first = I.incremental_fact_load(spark, landing, store, history=2)
+    assert {r.OrderID for r in first.collect()} == {1, 2, 3}
+    assert spark.read.parquet(f"{store}/log").agg({"version": "max"}).first()[0] == 3  # the history, then two days
+    order = _order(99, "5", "2024-03-02", None, "1.00", _ts(2, 23)) | {"source_file": "orders/late.csv"}
+    with_late = str(tmp_path / "again")
+    os.makedirs(with_late)
+    _write_landing(with_late, [*ORDERS, order])
+    second = I.incremental_fact_load(spark, with_late, store)
+    assert_same_rows(rows_of_spark(second), rows_of_spark(Warehouse(spark, with_late).fact_sales_current()), "fact")
+    assert 99 in {r.OrderID for r in second.collect()}
