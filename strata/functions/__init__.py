@@ -11,13 +11,14 @@ from strata.functions.convert import (
     try_decimal,
     check_width,
 )
-from strata.functions.text import blank_to_null, concat_text, digits_only, is_blank, trim_spaces
+from strata.functions.text import blank_to_null, concat_text, digits_only, fold_case, is_blank, trim_spaces
 
 __all__ = [
     "blank_to_null",
     "check_width",
     "concat_text",
     "digits_only",
+    "fold_case",
     "is_blank",
     "line_amount",
     "strict_cast",

@@ -17,6 +17,11 @@ def trim_spaces(c: ColumnLike) -> Column:
     return F.trim(_col(c), F.lit(" "))
 
 
+def fold_case(c: ColumnLike) -> Column:
+    """Text without trailing U+0020 spaces and in lower case; accents stay."""
+    return F.lower(F.rtrim(_col(c), F.lit(" ")))
+
+
 def blank_to_null(c: ColumnLike) -> Column:
     """Trimmed text, with empty text turned into null."""
     return F.nullif(trim_spaces(c), F.lit(""))

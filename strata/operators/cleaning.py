@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.text import is_blank, trim_spaces
+from strata.functions.text import fold_case, is_blank, trim_spaces
 
 
 def not_null(*cols: str) -> Column:
@@ -39,6 +39,18 @@ def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*[trim_spaces(c).alias(c) if c in wanted else F.col(c) for c in df.columns])
 
 
+def distinct_rows(df: DataFrame, case_blind: bool = False) -> DataFrame:
+    """Rows without repeats.
+
+    With ``case_blind``, rows are alike when their texts differ only in case or
+    trailing spaces; of alike rows the smallest, compared exactly, stays.
+    """
+    if not case_blind:
+        return df.distinct()
+    alike = [(fold_case(name) if kind == "string" else F.col(name)).alias(f"_{name}") for name, kind in df.dtypes]
+    return df.groupBy(*alike).agg(F.min(F.struct(*df.columns)).alias("_row")).select("_row.*")
+
+
 def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:
     """Name of the first rule whose condition is false, or null if all pass."""
     expr = None

@@ -14,7 +14,7 @@ from strata.operators.numbering import row_number_global
 from strata.plans import silver
 from strata.plans.warehouse import Warehouse
 from strata.sources import landing as L
-from strata.functions.text import concat_text
+from strata.functions.text import concat_text, fold_case
 
 TRACKED = ["ContactName"]
 DEMO_START = dt.date(2024, 1, 1)
@@ -33,8 +33,14 @@ def keyed_snapshots(snapshots: DataFrame) -> DataFrame:
     return H.one_row_per_key(clean_snapshots(snapshots), "CustomerID", S.CUSTOMER_COLUMNS)
 
 
-def history_from(snapshots: DataFrame) -> DataFrame:
-    return H.history_from_snapshots(keyed_snapshots(snapshots), "CustomerID", S.CUSTOMER_COLUMNS, TRACKED)
+def history_from(snapshots: DataFrame, case_blind: bool = False) -> DataFrame:
+    """Customer history; with ``case_blind``, IDs and contact names that differ only in case or trailing spaces are equal."""
+    if not case_blind:
+        return H.history_from_snapshots(keyed_snapshots(snapshots), "CustomerID", S.CUSTOMER_COLUMNS, TRACKED)
+    columns = ["_id", *S.CUSTOMER_COLUMNS]
+    keyed = H.one_row_per_key(clean_snapshots(snapshots).withColumn("_id", fold_case("CustomerID")), "_id", columns)
+    keyed = keyed.withColumn("_contact", fold_case("ContactName"))
+    return H.history_from_snapshots(keyed, "_id", [*columns, "_contact"], ["_contact"]).select(*S.HISTORY_COLUMNS)
 
 
 def scd2_customer_history(spark: SparkSession, root: str) -> DataFrame:

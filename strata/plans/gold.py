@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata import schemas as S
 from strata.functions.convert import line_amount
 from strata.functions.text import trim_spaces
+from strata.operators.cleaning import distinct_rows
 
 DIM_PRODUCT_COLUMNS = [
     "ProductID", "ProductName", "CategoryID", "CategoryName", "QuantityPerUnit", "UnitPrice", "Discontinued",
@@ -19,7 +20,7 @@ def dim_customer_from(silver_customers: DataFrame) -> DataFrame:
     return silver_customers.select(*S.CUSTOMER_COLUMNS).distinct()
 
 
-def dim_product_from(raw_products: DataFrame, raw_categories: DataFrame) -> DataFrame:
+def dim_product_from(raw_products: DataFrame, raw_categories: DataFrame, case_blind: bool = False) -> DataFrame:
     """Products with their category name looked up; name and pack trimmed.
 
     A left join keeps products with no or an unknown category.  The category
@@ -27,19 +28,16 @@ def dim_product_from(raw_products: DataFrame, raw_categories: DataFrame) -> Data
     it; nothing here forces a broadcast.
     """
     cats = raw_categories.select("CategoryID", "CategoryName")
-    return (
-        raw_products.join(cats, "CategoryID", "left")
-        .select(
-            "ProductID",
-            trim_spaces("ProductName").alias("ProductName"),
-            "CategoryID",
-            "CategoryName",
-            trim_spaces("QuantityPerUnit").alias("QuantityPerUnit"),
-            "UnitPrice",
-            "Discontinued",
-        )
-        .distinct()
+    products = raw_products.join(cats, "CategoryID", "left").select(
+        "ProductID",
+        trim_spaces("ProductName").alias("ProductName"),
+        "CategoryID",
+        "CategoryName",
+        trim_spaces("QuantityPerUnit").alias("QuantityPerUnit"),
+        "UnitPrice",
+        "Discontinued",
     )
+    return distinct_rows(products, case_blind)
 
 
 def fact_from(

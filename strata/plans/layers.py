@@ -98,6 +98,11 @@ def fact_sales_current(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).fact_sales_current()
 
 
+def fact_sales_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The current sales fact keyed by order and line number."""
+    return Warehouse(spark, root).fact_sales_numbered_lines()
+
+
 def preview_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     """Any ten rows of the published sales fact (the deployment spot check)."""
     return catalog.preview(fact_sales(spark, root), 10)
@@ -135,26 +140,16 @@ def deploy_warehouse_layers(spark: SparkSession, root: str) -> DataFrame:
 def replace_table(
     spark: SparkSession, df: DataFrame, table: str, location_root: str, partition_by: list[str] | None = None
 ) -> str:
-    """Write ``df`` as a new copy and point catalog table ``table`` at it.
+    """Write ``df`` as a new copy and make ``table``, a catalog view, read it.
 
-    The copy goes to a fresh folder, so a failed write leaves the table's
-    previous copy untouched and readable.  Only after the write succeeds is
-    the table's catalog entry replaced.
+    The copy goes to a fresh folder, and the view is switched to it in one step
+    once it is complete.  So a stop at any point leaves a readable copy.
     Returns the folder written.
     """
     layer, name = table.split(".")
-    catalog.ensure_layer(spark, layer)
     folder = f"{location_root.rstrip('/')}/{layer}/{name}/{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(folder)
-    # The table is external: dropping it removes its entry and the partitions
-    # listed there, which would else go on pointing into the earlier copy.
-    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-    spark.catalog.createTable(f"{layer}.{name}", path=folder, source="parquet")
-    if partition_by:
-        spark.sql(f"ALTER TABLE `{layer}`.`{name}` RECOVER PARTITIONS")
+    df.write.partitionBy(*partition_by or []).parquet(folder)
+    catalog.publish_view(spark, f"SELECT * FROM parquet.`{folder}`", layer, name)
     return folder
 
 

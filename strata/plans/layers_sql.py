@@ -114,6 +114,17 @@ FROM ({SILVER_ORDER_DETAILS}) l JOIN ({orders_sql}) o ON l.OrderID = o.OrderID
 FACT_SALES = fact_sql(SILVER_ORDERS)
 FACT_SALES_CURRENT = fact_sql(SILVER_ORDERS_LATEST)
 
+FACT_SALES_NUMBERED_LINES = f"""
+WITH lines AS (
+  SELECT OrderID, LineNumber, ProductID, UnitPrice, Quantity, Discount FROM numbered_order_lines
+  WHERE OrderID IS NOT NULL AND LineNumber IS NOT NULL AND ProductID IS NOT NULL AND Quantity > 0
+  QUALIFY row_number() OVER (PARTITION BY OrderID, LineNumber ORDER BY landed_at DESC, ProductID DESC,
+    UnitPrice DESC NULLS LAST, Quantity DESC, Discount DESC NULLS LAST) = 1)
+SELECT OrderID, LineNumber, OrderDate, ShippedDate, CustomerID, ProductID, Quantity, UnitPrice, Discount,
+  {LINE_AMOUNT_SQL} AS LineAmount, Freight, ShipCity, ShipCountry
+FROM lines JOIN ({SILVER_ORDERS_LATEST}) o USING (OrderID)
+"""
+
 DEPLOY_WAREHOUSE_LAYERS = f"""
 SELECT 'raw' AS layer, 'v_customers' AS relation, (SELECT count(*) FROM ({RAW_CUSTOMERS}))::BIGINT AS row_count
 UNION ALL SELECT 'raw', 'v_orders', (SELECT count(*) FROM order_headers)::BIGINT

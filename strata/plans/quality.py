@@ -6,6 +6,8 @@ input; duplicate counts compare the row count with a distinct count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from strata import schemas as S
 from strata.functions.convert import try_decimal, try_date
 from strata.functions.text import trim_spaces
 from strata.plans import silver
+from strata.plans.customers import history_from
 from strata.plans.warehouse import Warehouse
 
 MONEY_SUM = "decimal(28,2)"
@@ -45,6 +48,12 @@ def quarantine_order_lines(spark: SparkSession, root: str, location: str | None
     return _write_quarantine(spark, silver.quarantine_order_lines_from(raw), "quarantine_order_lines", location)
 
 
+def quarantine_products(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Delivered product rows without an ID or with a stock count beyond small integers, stored as a table."""
+    rejected = silver.quarantine_products_from(Warehouse(spark, root).raw_product_files())
+    return _write_quarantine(spark, rejected, "quarantine_products", location)
+
+
 def _rule_counts(df: DataFrame, table: str, rules: list[tuple[str, Column]], declared: list[str]) -> DataFrame:
     """One row per rule: (table_name, rule, rows_checked, rows_failed)."""
     aggs = [F.count(F.lit(1)).alias("_n")]
@@ -178,3 +187,55 @@ def fact_unknown_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
     return unknown("customer", "CustomerID", wh.dim_customer()).unionByName(
         unknown("product", "ProductID", wh.dim_product())
     )
+
+
+def order_line_feed_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and products whose sales differ between the plain and the numbered feed of order lines.
+
+    Both facts are reduced to counts per (quantity, price, discount) before they
+    meet, so one grouping compares them as multisets and no pairs are formed.
+    """
+    wh = Warehouse(spark, root)
+    key, values = ["OrderID", "ProductID"], ["Quantity", "UnitPrice", "Discount"]
+    feeds = {"plain": wh.fact_sales_current(), "numbered": wh.fact_sales_numbered_lines()}
+    sides = [
+        fact.select(*key, *values, "LineAmount", *[F.lit(int(side == name)).alias(side) for side in feeds])
+        for name, fact in feeds.items()
+    ]
+    amount = lambda side: F.sum(F.when(F.col(side) == 1, F.col("LineAmount")))
+    triples = sides[0].union(sides[1]).groupBy(*key, *values).agg(
+        *[F.sum(side).alias(side) for side in feeds], *[amount(side).alias(f"{side}_amount") for side in feeds]
+    )
+    pairs = triples.groupBy(*key).agg(
+        *[F.sum(side).alias(f"{side}_lines") for side in feeds],
+        *[F.coalesce(F.sum(f"{side}_amount"), F.lit(0)).cast(MONEY_SUM).alias(f"{side}_revenue") for side in feeds],
+        F.bool_or(F.col("plain") != F.col("numbered")).alias("differ"),
+        F.bool_and((F.col("plain") > 0) & (F.col("numbered") > 0)).alias("same_triples"),
+    )
+    reason = (
+        F.when(F.col("numbered_lines") == 0, "only_plain")
+        .when(F.col("plain_lines") == 0, "only_numbered")
+        .when(F.col("same_triples"), "repeats")
+        .otherwise("values")
+    )
+    return pairs.where("differ").select(
+        *key, reason.alias("reason"), "plain_lines", "numbered_lines", "plain_revenue", "numbered_revenue"
+    )
+
+
+def case_blind_comparison_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of five relations when texts are compared exactly, and when case and trailing spaces do not count."""
+    wh = Warehouse(spark, root)
+    snapshots = wh.landing.customer_snapshots()
+    relations = {
+        "silver_customers": wh.silver_customers,
+        "silver_orders": wh.silver_orders,
+        "dim_product": wh.dim_product,
+        "fact_sales": wh.fact_sales,
+        "scd2_customer_history": lambda case_blind: history_from(snapshots, case_blind),
+    }
+    counts = []
+    for name, relation in relations.items():
+        exact, blind = (relation(case_blind=flag).agg(F.count("*").alias("n")) for flag in (False, True))
+        counts.append(exact.select(F.lit(name).alias("relation"), F.col("n").alias("exact_rows"), blind.scalar().alias("case_blind_rows")))
+    return reduce(DataFrame.union, counts)

@@ -6,6 +6,8 @@ from strata.plans.layers_sql import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
     FACT_SALES,
+    FACT_SALES_CURRENT,
+    FACT_SALES_NUMBERED_LINES,
     ORDER_COLS,
     RAW_CUSTOMERS,
     SILVER_CUSTOMERS,
@@ -47,6 +49,35 @@ WHERE reason IS NOT NULL
 """
 
 
+QUARANTINE_PRODUCTS = """
+SELECT * FROM (
+  SELECT *, CASE WHEN ProductID IS NULL THEN 'missing_product_id'
+    WHEN least(UnitsInStock, UnitsOnOrder, ReorderLevel) < 0
+      OR greatest(UnitsInStock, UnitsOnOrder, ReorderLevel) > 32767 THEN 'stock_out_of_range' END AS reason
+  FROM product_files)
+WHERE reason IS NOT NULL
+"""
+
+ORDER_LINE_FEED_COMPARISON = f"""
+WITH sides AS (
+  SELECT OrderID, ProductID, (Quantity, UnitPrice, Discount) AS triple, LineAmount, 1 AS plain FROM ({FACT_SALES_CURRENT})
+  UNION ALL
+  SELECT OrderID, ProductID, (Quantity, UnitPrice, Discount), LineAmount, 0 FROM ({FACT_SALES_NUMBERED_LINES})),
+pairs AS (
+  SELECT OrderID, ProductID,
+    coalesce(list_sort(list(triple::VARCHAR) FILTER (plain = 1)), []) AS p,
+    coalesce(list_sort(list(triple::VARCHAR) FILTER (plain = 0)), []) AS n,
+    coalesce(sum(LineAmount) FILTER (plain = 1), 0)::DECIMAL(28,2) AS plain_revenue,
+    coalesce(sum(LineAmount) FILTER (plain = 0), 0)::DECIMAL(28,2) AS numbered_revenue
+  FROM sides GROUP BY OrderID, ProductID)
+SELECT OrderID, ProductID,
+  CASE WHEN n = [] THEN 'only_plain' WHEN p = [] THEN 'only_numbered'
+    WHEN list_sort(list_distinct(p)) = list_sort(list_distinct(n)) THEN 'repeats' ELSE 'values' END AS reason,
+  len(p) AS plain_lines, len(n) AS numbered_lines, plain_revenue, numbered_revenue
+FROM pairs WHERE p <> n
+"""
+
+
 def _rule(table: str, rule: str, source: str, condition: str) -> str:
     return (
         f"SELECT '{table}' AS table_name, '{rule}' AS rule, (SELECT count(*) FROM {source})::BIGINT AS rows_checked, "

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata import schemas as S
 from strata.functions.convert import try_date, try_decimal
 from strata.functions.text import trim_spaces
-from strata.operators.cleaning import first_failure, non_blank, not_null, positive
+from strata.operators.cleaning import distinct_rows, first_failure, non_blank, not_null, positive
 
 # ---------------------------------------------------------------- customers
 
@@ -38,9 +38,9 @@ def clean_customer_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     return raw.select(*[trim_spaces(c).alias(c) for c in S.CUSTOMER_COLUMNS], *keep)
 
 
-def silver_customers_from(raw: DataFrame) -> DataFrame:
+def silver_customers_from(raw: DataFrame, case_blind: bool = False) -> DataFrame:
     """Trimmed customers with an ID and a company name, whole-row duplicates removed."""
-    return clean_customer_columns(raw).where(passes(customer_rules())).distinct()
+    return distinct_rows(clean_customer_columns(raw).where(passes(customer_rules())), case_blind)
 
 
 def quarantine_customers_from(raw: DataFrame) -> DataFrame:
@@ -83,8 +83,8 @@ def valid_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return clean_order_columns(raw.where(passes(order_rules())), keep)
 
 
-def silver_orders_from(raw: DataFrame) -> DataFrame:
-    return valid_orders(raw).distinct()
+def silver_orders_from(raw: DataFrame, case_blind: bool = False) -> DataFrame:
+    return distinct_rows(valid_orders(raw), case_blind)
 
 
 def quarantine_orders_from(raw: DataFrame) -> DataFrame:
@@ -157,3 +157,31 @@ def quarantine_order_lines_from(raw: DataFrame) -> DataFrame:
     return raw.select(
         *S.ORDER_DETAIL_COLUMNS, "source_file", "landed_at", first_failure(order_line_rules()).alias("reason")
     ).where(F.col("reason").isNotNull())
+
+
+def numbered_lines_from(raw: DataFrame) -> DataFrame:
+    """The latest landed valid version of each order line, by order and line number.
+
+    ``raw`` carries ``landed_at``.  Lines with equal values but different
+    numbers all stay; of versions that land together, the greatest values win.
+    """
+    valid = raw.where(passes([*order_line_rules(), ("missing_line_number", not_null("LineNumber"))]))
+    values = [c for c in S.ORDER_DETAIL_COLUMNS if c != "OrderID"]
+    latest = F.max(F.struct("landed_at", *values)).alias("latest")
+    return valid.groupBy("OrderID", "LineNumber").agg(latest).select("OrderID", "LineNumber", *[f"latest.{c}" for c in values])
+
+
+# ----------------------------------------------------------------- products
+
+
+def product_rules() -> list[tuple[str, Column]]:
+    """Rules a delivered product row must pass, in the order they are reported."""
+    fits = [F.coalesce(F.col(c).between(0, 32767), F.lit(True)) for c in S.STOCK_COLUMNS]
+    return [("missing_product_id", not_null("ProductID")), ("stock_out_of_range", fits[0] & fits[1] & fits[2])]
+
+
+def quarantine_products_from(raw: DataFrame) -> DataFrame:
+    """Rejected product rows as delivered, with file, landing time and first failed rule."""
+    return raw.select(
+        *S.PRODUCT_COLUMNS, "source_file", "landed_at", first_failure(product_rules()).alias("reason")
+    ).where(F.col("reason").isNotNull())

@@ -65,6 +65,13 @@ ORDER_DETAILS = (
     Field("Discount", T.DoubleType()),
 )
 
+# Numbered order-lines file: the same lines with their place within the order.
+NUMBERED_LINES = (
+    Field("OrderID", T.LongType()),
+    Field("LineNumber", T.IntegerType()),
+    *ORDER_DETAILS[1:],
+)
+
 # Products file: ten columns including small integers and a flag.
 PRODUCTS = (
     Field("ProductID", T.LongType()),
@@ -79,6 +86,10 @@ PRODUCTS = (
     Field("Discontinued", T.BooleanType()),
 )
 
+# Stock counts are delivered as integers and held to small ones.
+STOCK_COLUMNS = ("UnitsInStock", "UnitsOnOrder", "ReorderLevel")
+PRODUCT_FILES = tuple(Field(f.name, T.IntegerType()) if f.name in STOCK_COLUMNS else f for f in PRODUCTS)
+
 # Categories file: three columns.
 CATEGORIES = (
     Field("CategoryID", T.LongType()),

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from strata import schemas as S
 from strata.functions.convert import check_width, strict_cast
 
-TABLES = ("customer_snapshots", "order_headers", "order_lines", "products", "categories")
-
-
 # Declared layout of each landed table.
 FIELDS = {
     "customer_snapshots": S.CUSTOMERS,
@@ -25,7 +22,10 @@ FIELDS = {
     "order_lines": S.ORDER_DETAILS,
     "products": S.PRODUCTS,
     "categories": S.CATEGORIES,
+    "numbered_order_lines": S.NUMBERED_LINES,
+    "product_files": S.PRODUCT_FILES,
 }
+TABLES = tuple(FIELDS)
 
 
 class Landing:

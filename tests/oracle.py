@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("customer_snapshots", "order_headers", "order_lines", "products", "categories")
+TABLES = ("customer_snapshots", "order_headers", "order_lines", "products", "categories", "numbered_order_lines", "product_files")
 
 
 def duck(root: str, tables=TABLES) -> duckdb.DuckDBPyConnection:

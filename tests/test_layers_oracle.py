@@ -20,6 +20,7 @@ CASES = [
     (layers.dim_product, layers_sql.DIM_PRODUCT),
     (layers.fact_sales, layers_sql.FACT_SALES),
     (layers.fact_sales_current, layers_sql.FACT_SALES_CURRENT),
+    (layers.fact_sales_numbered_lines, layers_sql.FACT_SALES_NUMBERED_LINES),
     (layers.deploy_warehouse_layers, layers_sql.DEPLOY_WAREHOUSE_LAYERS),
 ]
 
@@ -30,7 +31,7 @@ def test_layer_matches_reference_sql(spark, sf_small, job, sql):
     assert_same_rows(rows_of_spark(job(spark, sf_small)), rows_of_duck(con, sql), job.__name__)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:6] + CASES[6:14], ids=[c[0].__name__ for c in CASES[:14]])
+@pytest.mark.parametrize("job,sql", CASES[:15], ids=[c[0].__name__ for c in CASES[:15]])
 def test_layer_matches_reference_sql_on_odd_rows(spark, data_dir, job, sql):
     import os
 

@@ -11,6 +11,8 @@ CASES = [
     (quality.quarantine_customers, quality_sql.QUARANTINE_CUSTOMERS),
     (quality.quarantine_orders, quality_sql.QUARANTINE_ORDERS),
     (quality.quarantine_order_lines, quality_sql.QUARANTINE_ORDER_LINES),
+    (quality.quarantine_products, quality_sql.QUARANTINE_PRODUCTS),
+    (quality.order_line_feed_comparison, quality_sql.ORDER_LINE_FEED_COMPARISON),
     (quality.data_quality_summary, quality_sql.DATA_QUALITY_SUMMARY),
     (quality.layer_row_reconciliation, quality_sql.LAYER_ROW_RECONCILIATION),
     (quality.key_conflicts, quality_sql.KEY_CONFLICTS),
