@@ -9,7 +9,7 @@ def without_repeats(rows):
         old, new = text.split("\n"), []
         for line in old:
             words = set(line.split())
-            if len(line.split()) >= 5:
+            if words:
                 hit = any(len(words & s) >= 0.8 * len(words | s) for s in seen)
                 seen.append(words)
                 if hit:
@@ -22,7 +22,7 @@ def without_repeats(rows):
 
 def test_equals_comparison_with_every_earlier_line(spark):
     pick = random.Random(4)
-    lines = [[f"w{int(pick.paretovariate(0.6)) % 900}" for _ in range(pick.choice([3, 6, 10, 40, 150]))] for _ in range(60)]
+    lines = [[f"w{int(pick.paretovariate(0.6)) % 900}" for _ in range(pick.choice([1, 2, 4, 6, 10, 40, 150]))] for _ in range(60)]
     rows = []
     for i in range(80):
         text = []
@@ -38,11 +38,28 @@ def test_equals_comparison_with_every_earlier_line(spark):
 
 def test_odd_rows(spark):
     line = "one two three four five six"
-    rows = [(None, line, 1, "p"), (1, None, None, "q"), (2, "", 0, "r"), (3, f"{line}\nrest", 32, "s"), (4, f"{line}\nrest", 32, "t"), (5, line, 27, "u")]
+    rows = [(None, line, 1, "p"), (1, None, None, "q"), (2, "", 0, "r"), (3, f"{line}\nrest", 32, "s"), (4, f"{line}\n \nnew", 33, "t"), (5, line, 27, "u")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, lines string")
     got = line_dedup.remove_repeated_lines(docs).select(*docs.columns).collect()
     assert sorted(tuple(r)[1:] for r in got if r.doc_id is None) == [(line, 1, "p")]
     assert {r.doc_id: (r.text, r.n_chars) for r in got if r.doc_id} == {
-        1: (None, None), 2: ("", 0), 3: (f"{line}\nrest", 32), 4: ("rest", 4)
+        1: (None, None), 2: ("", 0), 3: (f"{line}\nrest", 32), 4: (" \nnew", 5)
     }
     assert line_dedup.remove_repeated_lines(docs.where("false")).count() == 0
+
+
+def test_members_of_a_large_group_of_similar_lines(spark):
+    # Every line shares 18 of its 20 words with the first one, but only 16 or so with each other.
+    pick = random.Random(9)
+    base = [f"w{k}" for k in range(20)]
+    lines = [base] + [[f"new{i}-{k}" if k in places else w for k, w in enumerate(base)] for i in range(300) for places in [pick.sample(range(20), 2)]]
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == without_repeats(rows) == {0: rows[0][1]}
+
+
+def test_scripts_without_spaces(spark):
+    rows = [(1, "今天天气很好我们去公园散步吧"), (2, "今天天气很好我们去公园散步吧"), (3, "明天可能会下雨所以带上雨伞"), (4, "今天天气很好我们去公园散步吧！")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "7 as n_removed")
+    got = line_dedup.remove_repeated_lines(docs)
+    assert sorted((r.doc_id, r.n_removed) for r in got.collect()) == [(1, 0), (3, 0)]
