@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
-#: Pieces whose ids a Python worker remembers, and the longest piece among them.
+#: Pieces whose ids a task remembers, and the longest piece among them.
 REMEMBERED, REMEMBERED_LENGTH = 600_000, 48
 #: Characters of text whose pieces are merged together, and the most pieces among them.
 TOGETHER, TOGETHER_PIECES = 2_000_000, 100_000
@@ -170,7 +170,8 @@ def _with_column(df: DataFrame, source: str, name: str, convert: str, rank_file:
     place = df.columns.index(source)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = getattr(codec(shared.value), convert)
+        own = codec(shared.value)
+        turn = getattr(own, convert)
         for batch in rows:
             for part in _slices(batch, place):
                 values = part[place].to_pylist()
@@ -178,6 +179,7 @@ def _with_column(df: DataFrame, source: str, name: str, convert: str, rank_file:
                 made = pa.array(turn([empty if v is None else v for v in values]), pa.binary())
                 columns = dict(zip(batch.schema.names, part.columns)) | {name: made}
                 yield pa.RecordBatch.from_arrays([columns[c] for c in [*kept, name]], names=[*kept, name])
+        own.clear()  # the worker lives on, and other tasks need its memory
 
     schema = T.StructType([*[df.schema[c] for c in kept], T.StructField(name, T.BinaryType())])
     return df.mapInArrow(batches, schema)

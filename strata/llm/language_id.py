@@ -99,9 +99,10 @@ def train(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "
     """Learn the languages of the documents whose language is known."""
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.col(id).alias("id"))
     known = known.where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("documents"))
-    languages = [r.lang for r in sizes.orderBy(F.desc("documents"), "lang").collect()]
-    chosen = known.join(sizes, "lang").where(F.pmod(F.xxhash64("id"), F.col("documents")) < SAMPLE)
+    sizes = known.groupBy("lang").agg(F.count("*").alias("documents")).orderBy(F.desc("documents"), "lang").collect()
+    languages = [r.lang for r in sizes]
+    of_language = F.create_map(*[F.lit(x) for r in sizes for x in r]).cast("map<string,long>")
+    chosen = known.where(F.pmod(F.xxhash64("id"), of_language[F.col("lang")]) < SAMPLE)
     counted = chosen.select("lang", "text").mapInArrow(_counted, "lang string, ngram long, n long")
     counted = stored(counted.groupBy("lang", "ngram").agg(F.sum("n").alias("n")), "language-ngrams")
 

@@ -3,23 +3,21 @@
 A line is removed when an earlier line of the corpus (by document id, then
 place) has a word set of Jaccard similarity 0.8 or more with it.
 
-1. Lines with the same set of words are reduced to the first of them.  All
-   further steps see each set once, however often it occurs.
-2. Words are ordered by rarity: those on a large share of lines by their
+1. Words are ordered by rarity: those on a large share of lines by their
    counts, after all others.  At most ``FREQUENT`` words can hold such a
    share, so the table of counts that every task gets has a fixed size limit.
-3. A line's prefix is so many of its rarest words that two similar lines must
-   share one.  Lines meet on these words only, and words of a single line are dropped.
-4. Pairs whose lengths, positions of the shared word, or parity bits of the
+2. A line's prefix is so many of its rarest words that two similar lines must
+   share one.  Lines meet on these words only.
+3. Pairs whose lengths, positions of the shared word, or parity bits of the
    word sets rule out the similarity are dropped in the join.
-5. Each line is first compared with the first line of each of its prefix words.
-   That finds nearly all members of a large group of similar lines, without the
-   pairs within the group.  Only lines without a match then meet all earlier lines.
-
-A script without spaces counts every two neighbouring characters as a word.
-Words are compared by 32 bits of their hashes.  A line without words is never
-removed, and a null or blank text has no lines.  Rows that repeat a document id
-share their line numbers: a line that stays in one of them stays in all.
+4. The words of the remaining pairs are compared.
+
+Exact repeats need no pairs: only the first line of each word set is joined.
+
+A script without spaces counts every two neighbouring characters as a word.  A
+line without words is never removed, and a null or blank text has no lines.
+Rows that repeat a document id share their line numbers: a line that stays in
+one of them stays in all.
 """
 
 from __future__ import annotations
@@ -29,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,116 +39,119 @@ SIMILARITY = 0.8
 FREQUENT = 1 << 20
 #: Words that are counted together in a task before their counts are passed on.
 COUNTED = 4 << 20
+#: Fixed number of marks that tell a scan which lines to fetch.
+MARKS = 1 << 20
 
 _ONE = np.uint64(1)
-_LINE = ["id", "line"]
-
-
-def _bytes(texts: pa.Array) -> np.ndarray:
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = texts.buffers()[2]
-    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
-
-
-def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The lines with words: their texts, places, set hashes, numbers of words, and all their distinct words."""
-    words, first, starts, _ = hash_words(texts, 2)
-    breaks = np.flatnonzero(_bytes(texts) == 10)
-    document = np.repeat(np.arange(len(texts)), np.diff(first))
-    before = np.searchsorted(breaks, starts)
-    row = before + document  # a text border ends a line as well
-    order = np.lexsort((words, row))
-    words, row, document, before = (x[order] for x in (words, row, document, before))
-    fresh = np.ones(len(words), bool)
-    fresh[1:] = (words[1:] != words[:-1]) | (row[1:] != row[:-1])
-    words, row, document, before = (x[fresh] for x in (words, row, document, before))
-    start = np.flatnonzero(np.diff(row, prepend=-1))
-    length = np.diff(np.append(start, len(row)))
-    text_start = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)))
-    line = before[start] - np.searchsorted(breaks, text_start)[document[start]]
-    sets = mix(np.add.reduceat(mix(words + _ONE), start) + length.astype(np.uint64)) if len(start) else words
-    return document[start], line, sets, length, (words >> np.uint64(32)).astype(np.uint32)
-
-
-def _packed(words: np.ndarray, length: np.ndarray) -> pa.Array:
-    """One binary value of 4 bytes per word for each line."""
-    offsets = np.append(0, np.cumsum(4 * length)).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(words))])
-
-
-def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All words, and the number of words of each line."""
-    length = pc.binary_length(column).to_numpy(zero_copy_only=False) // 4
-    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-    data = column.buffers()[2]
-    return (np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].copy().view(np.uint32) if data else np.zeros(0, np.uint32)), length
-
-
-def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(same, id, line, words) of the first line of each word set among texts that are read together."""
-    for batch in batches:
-        for part in slices(batch, 1):
-            document, line, sets, length, words = _split(part[1])
-            ids = part[0].to_numpy(zero_copy_only=False)[document]
-            by_place = np.lexsort((line, ids))
-            first = np.zeros(len(ids), bool)
-            first[by_place[np.unique(sets[by_place], return_index=True)[1]]] = True
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(sets[first].view(np.int64)),
-                    pa.array(ids[first]),
-                    pa.array(line[first].astype(np.int32)),
-                    _packed(words[np.repeat(first, length)], length[first]),
-                ],
-                names=["same", "id", "line", "words"],
-            )
-
-
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+
+class Lines:
+    """The distinct words of the lines of some texts."""
+
+    def __init__(self, texts: pa.Array):
+        words, first, starts, _ = hash_words(texts, 2)
+        breaks = np.flatnonzero(np.frombuffer("".join(t or "" for t in texts.to_pylist()).encode(), np.uint8) == 10)
+        document = np.repeat(np.arange(len(texts)), np.diff(first))
+        before = np.searchsorted(breaks, starts)
+        row = before + document  # a text border ends a line as well
+        order = np.lexsort((words, row))
+        words, row, document, before = (x[order] for x in (words, row, document, before))
+        fresh = np.ones(len(words), bool)
+        fresh[1:] = (words[1:] != words[:-1]) | (row[1:] != row[:-1])
+        self.words, row, document, before = (x[fresh] for x in (words, row, document, before))
+        new = np.ones(len(row), bool)
+        new[1:] = row[1:] != row[:-1]
+        self.start = np.flatnonzero(new)
+        self.length = np.diff(np.append(self.start, len(row)))
+        self.document = document[new]
+        text_start = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)))
+        self.line = before[new] - np.searchsorted(breaks, text_start)[self.document]
+
+    def __len__(self) -> int:
+        return len(self.start)
+
+    def sets(self) -> np.ndarray:
+        """A hash of each line's set of words."""
+        return mix(np.add.reduceat(mix(self.words + _ONE), self.start) + self.length.astype(np.uint64))
+
+
+def _counts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(word, n): on how many lines of this task a word stands, if on several."""
     held, size = [], 0
 
     def flush() -> pa.RecordBatch:
         words, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(words[n > 1].view(np.int32)), pa.array(n[n > 1])], names=["word", "n"])
-
-    for batch in batches:
-        held.append(_unpacked(batch[0])[0])
-        size += len(held[-1])
-        if size >= COUNTED:
-            yield flush()
-            held, size = [], 0
+        return pa.RecordBatch.from_arrays([pa.array(words[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["word", "n"])
+
+    for batch in rows:
+        for part in slices(batch, 0):
+            held.append(Lines(part[0]).words)
+            size += len(held[-1])
+            if size >= COUNTED:
+                yield flush()
+                held, size = [], 0
     if size:
         yield flush()
 
 
-def _prefixes(shared, similarity: float):
+def _postings(shared, similarity: float):
     """The prefix words of every line, with what the join's filters need."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, counts = shared.value
         for batch in rows:
-            words, length = _unpacked(batch["words"])
-            rank = np.zeros(len(words), np.int64)
-            if len(frequent):
-                at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-                rank = np.where(frequent[at] == words, counts[at], 0)
-            row, start = np.repeat(np.arange(len(length)), length), np.cumsum(length) - length
-            order = np.lexsort((words, rank, row))
-            place = np.arange(len(row)) - start[row]
-            chosen = place < (length - np.ceil(similarity * length - 1e-9).astype(int) + 1)[row]
-            odd = np.bitwise_xor.reduceat(_ONE << (words.astype(np.uint64) & np.uint64(63)), start) if len(start) else np.zeros(0, np.uint64)
-            row = row[chosen]
-            columns = {
-                "word": words[order][chosen].view(np.int32),
-                "id": batch["id"].to_numpy()[row],
-                "line": batch["line"].to_numpy()[row],
-                "n": length[row].astype(np.int32),
-                "place": place[chosen].astype(np.int32),
-                "odd": odd.view(np.int64)[row],
-            }
-            yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
+            for part in slices(batch, 1):
+                lines = Lines(part[1])
+                if not len(lines):
+                    continue
+                sets = lines.sets()
+                rank = np.zeros(len(lines.words), np.int64)
+                if len(frequent):
+                    at = np.minimum(np.searchsorted(frequent, lines.words), len(frequent) - 1)
+                    rank = np.where(frequent[at] == lines.words, counts[at], 0)
+                row = np.repeat(np.arange(len(lines)), lines.length)
+                order = np.lexsort((lines.words, rank, row))
+                place = np.arange(len(row)) - lines.start[row]
+                prefix = lines.length - np.ceil(similarity * lines.length - 1e-9).astype(int) + 1
+                bit = _ONE << (lines.words & np.uint64(63))
+                upper = (lines.words >> np.uint64(6)) & _ONE == _ONE
+                parity = [np.bitwise_xor.reduceat(np.where(side, bit, np.uint64(0)), lines.start) for side in (upper, ~upper)]
+                ids = part[0].to_numpy(zero_copy_only=False)[lines.document]
+                # Of equal lines read together, the first speaks for all.
+                first = np.zeros(len(lines), bool)
+                by_place = np.lexsort((lines.line, ids))
+                first[by_place[np.unique(sets[by_place], return_index=True)[1]]] = True
+                chosen = (place < prefix[row]) & first[row]
+                row, place, word = row[chosen], place[chosen], lines.words[order][chosen]
+                columns = {
+                    "word": (word >> np.uint64(16)).view(np.int64),
+                    "same": sets.view(np.int64)[row],
+                    "id": ids[row],
+                    "line": lines.line[row].astype(np.int32),
+                    "n": lines.length[row].astype(np.int32),
+                    "place": place.astype(np.int32),
+                    "odd1": parity[0].view(np.int64)[row],
+                    "odd2": parity[1].view(np.int64)[row],
+                }
+                yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
+
+    return batches
+
+
+def _marked(shared):
+    """The words of the lines whose place is marked."""
+
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for part in slices(batch, 1):
+                lines = Lines(part[1])
+                ids = part[0].to_numpy(zero_copy_only=False)[lines.document] if len(lines) else np.zeros(0, np.int64)
+                chosen = np.flatnonzero(shared.value[(ids * 31 + lines.line) % MARKS])
+                words = [lines.words[lines.start[k] : lines.start[k] + lines.length[k]].tobytes() for k in chosen]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[chosen]), pa.array(lines.line[chosen].astype(np.int32)), pa.array(words, pa.binary())],
+                    names=["id", "line", "words"],
+                )
 
     return batches
 
@@ -159,65 +160,75 @@ def _similar(similarity: float):
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             keep = []
-            for a, b in zip(batch["words"].to_pylist(), batch["words_"].to_pylist()):
-                a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
+            for a, b in zip(batch["words"].to_pylist(), batch["earlier"].to_pylist()):
+                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(common >= similarity * (len(a) + len(b) - common) - 1e-9)
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["line"]], names=_LINE).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["line"]], names=["id", "line"]).filter(pa.array(keep, pa.bool_()))
 
     return batches
 
 
-def _may_match(similarity: float) -> Column:
-    """Whether an earlier line, whose columns end in _, can be similar by lengths, positions and parity."""
-    both = F.col("n") + F.col("n_")
-    needed = F.ceil(similarity / (1 + similarity) * both - 1e-9)
-    return (
-        (F.struct("id_", "line_") < F.struct("id", "line"))
-        & (F.least("n", "n_") >= similarity * F.greatest("n", "n_") - 1e-9)
-        & (F.least(F.col("n") - F.col("place"), F.col("n_") - F.col("place_")) >= needed)
-        & (F.bit_count(F.col("odd").bitwiseXOR(F.col("odd_"))) <= both - 2 * needed)
-    )
-
-
-def _earlier(df: DataFrame, *columns: str) -> list[Column]:
-    return [F.col(c).alias(f"{c}_") for c in columns]
-
-
 def first_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(id, line) of the lines of (id, text) rows that no earlier line is similar to."""
-    found = docs.mapInArrow(_distinct, "same long, id long, line int, words binary")
-    first = F.min(F.struct("id", "line", "words")).alias("first")
-    lines = stored(found.groupBy("same").agg(first).select("first.*"), "distinct-lines")
-
-    counted = lines.select("words").mapInArrow(_counts, "word int, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    spark = docs.sparkSession
+    counted = docs.select("text").mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counted = stored(counted, "word-counts")
     total = counted.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     frequent = counted.where(F.col("n") * FREQUENT > total).toArrow()  # fewer than FREQUENT rows
-    words, counts = frequent["word"].to_numpy().view(np.uint32), frequent["n"].to_numpy()
+    words, counts = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(words)
-    table = docs.sparkSession.sparkContext.broadcast((words[order], counts[order]))
-
-    kept = ["id", "line", "n", "place", "odd"]
-    prefixes = stored(lines.mapInArrow(_prefixes(table, similarity), "word int, id long, line int, n int, place int, odd long"), "prefixes")
-    # All aggregates are numbers, so that they stay in a hash table.
-    of_word = prefixes.groupBy("word").agg(
-        F.count("*").alias("lines"), F.min("id").alias("id_"), *[F.min_by(c, "id").alias(f"{c}_") for c in kept[1:]]
+    table = spark.sparkContext.broadcast((words[order], counts[order]))
+
+    schema = "word long, same long, id long, line int, n int, place int, odd1 long, odd2 long"
+    postings = docs.mapInArrow(_postings(table, similarity), schema)
+    own = ["word", "same", "n", "place", "odd1", "odd2"]
+    postings = (
+        postings.repartition("word")
+        .groupBy(*own)
+        .agg(F.min(F.struct("id", "line")).alias("at"))
     )
-    met = stored(prefixes.join(of_word.where("lines > 1"), "word"), "shared-prefixes")
-
-    def matched(pairs: DataFrame) -> DataFrame:
-        """The later lines of those pairs whose words are similar."""
-        pairs = pairs.where(_may_match(similarity)).select(*_LINE, "id_", "line_").distinct()
-        earlier = lines.select(*_earlier(lines, *_LINE, "words"))
-        compared = pairs.join(lines, _LINE).join(earlier, ["id_", "line_"]).select(*_LINE, "words", "words_")
-        return compared.mapInArrow(_similar(similarity), "id long, line int").distinct()
-
-    early = stored(matched(met), "first-matches")
-    met = met.select("word", *kept)
-    rest = met.join(early, _LINE, "left_anti")
-    late = matched(rest.join(met.select("word", *_earlier(met, *kept)), "word"))
-    return lines.select(*_LINE).join(early.union(late), _LINE, "left_anti")
+    earlier = postings.select(*[F.col(c).alias(f"{c}_") for c in [*own, "at"]])
+    both = F.col("n") + F.col("n_")
+    needed = F.ceil(similarity / (1 + similarity) * both - 1e-9)
+    pairs = postings.join(
+        earlier,
+        (F.col("word") == F.col("word_"))
+        & (F.col("at_") < F.col("at"))
+        & (F.col("same") != F.col("same_"))
+        & (F.least("n", "n_") >= similarity * F.greatest("n", "n_") - 1e-9)
+        & (F.least(F.col("n") - F.col("place"), F.col("n_") - F.col("place_")) >= needed)
+        & (
+            F.bit_count(F.col("odd1").bitwiseXOR(F.col("odd1_"))) + F.bit_count(F.col("odd2").bitwiseXOR(F.col("odd2_")))
+            <= both - 2 * needed
+        ),
+    )
+    pairs = stored(
+        pairs.select("at.id", "at.line", F.col("at_.id").alias("id_"), F.col("at_.line").alias("line_")).distinct(), "line-pairs"
+    )
+    places = pairs.select("id", "line").union(pairs.select("id_", "line_"))
+    marks = places.select(F.pmod(F.col("id") * 31 + F.col("line"), F.lit(MARKS)).cast("int").alias("mark")).distinct()
+    marked = np.zeros(MARKS, bool)
+    marked[marks.toArrow()["mark"].to_numpy()] = True
+    fetched = docs.mapInArrow(_marked(spark.sparkContext.broadcast(marked)), "id long, line int, words binary")
+    fetched = stored(fetched.join(places.distinct(), ["id", "line"], "left_semi").dropDuplicates(["id", "line"]), "line-words")
+    other = fetched.select(F.col("id").alias("id_"), F.col("line").alias("line_"), F.col("words").alias("earlier"))
+    compared = pairs.join(fetched, ["id", "line"]).join(other, ["id_", "line_"]).select("id", "line", "words", "earlier")
+    later = compared.mapInArrow(_similar(similarity), "id long, line int").distinct()
+
+    firsts = docs.mapInArrow(_firsts, "same long, id long, line int")
+    firsts = firsts.groupBy("same").agg(F.min(F.struct("id", "line")).alias("at")).select("at.id", "at.line")
+    return firsts.join(later, ["id", "line"], "left_anti")
+
+
+def _firsts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        for part in slices(batch, 1):
+            lines = Lines(part[1])
+            if len(lines):
+                ids = part[0].to_numpy(zero_copy_only=False)[lines.document]
+                columns = [lines.sets().view(np.int64), ids, lines.line.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["same", "id", "line"])
 
 
 def remove_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
