@@ -10,7 +10,8 @@ place) has a word set of Jaccard similarity 0.8 or more with it.
    share one.  Lines meet on these words only.
 3. Pairs whose lengths, positions of the shared word, or parity bits of the
    word sets rule out the similarity are dropped in the join.
-4. The words of the remaining pairs are compared.
+4. The words of the remaining pairs are compared, for each line first with its
+   earliest candidate and, if that is not similar, with all others.
 
 Exact repeats need no pairs: only the first line of each word set is joined.
 
@@ -213,8 +214,15 @@ def first_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     fetched = docs.mapInArrow(_marked(spark.sparkContext.broadcast(marked)), "id long, line int, words binary")
     fetched = stored(fetched.join(places.distinct(), ["id", "line"], "left_semi").dropDuplicates(["id", "line"]), "line-words")
     other = fetched.select(F.col("id").alias("id_"), F.col("line").alias("line_"), F.col("words").alias("earlier"))
-    compared = pairs.join(fetched, ["id", "line"]).join(other, ["id_", "line_"]).select("id", "line", "words", "earlier")
-    later = compared.mapInArrow(_similar(similarity), "id long, line int").distinct()
+
+    def matched(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(fetched, ["id", "line"]).join(other, ["id_", "line_"]).select("id", "line", "words", "earlier")
+        return compared.mapInArrow(_similar(similarity), "id long, line int").distinct()
+
+    # The earliest candidate settles nearly every line of a large group; only the others need all of theirs.
+    earliest = pairs.groupBy("id", "line").agg(F.min(F.struct("id_", "line_")).alias("at")).select("id", "line", "at.*")
+    settled = stored(matched(earliest), "first-matches")
+    later = settled.union(matched(pairs.join(settled, ["id", "line"], "left_anti")))
 
     firsts = docs.mapInArrow(_firsts, "same long, id long, line int")
     firsts = firsts.groupBy("same").agg(F.min(F.struct("id", "line")).alias("at")).select("at.id", "at.line")
