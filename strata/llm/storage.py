@@ -22,3 +22,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def one_task_each(files: DataFrame, path: str) -> DataFrame:
+    """Deal a table of file names so that each task gets one file.
+
+    The number of tasks is given, as Spark would merge such small partitions into one.
+    """
+    return files.repartitionByRange(max(files.count(), 1), path)

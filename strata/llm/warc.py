@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.storage import stored
+from strata.llm.storage import one_task_each, stored
 
 #: Bytes after which a task starts another archive.
 ARCHIVE_BYTES = 1 << 30
@@ -144,8 +144,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                             held, size = [], 0
                     yield pa.RecordBatch.from_pylist(held, schema=_SCHEMA)
 
-    paths = files.select("path")
-    return paths.repartition(F.col("path")).mapInArrow(read, RECORD)
+    return one_task_each(files.select("path"), "path").mapInArrow(read, RECORD)
 
 
 def assemble(records: DataFrame) -> DataFrame:
@@ -154,9 +153,13 @@ def assemble(records: DataFrame) -> DataFrame:
     A record belongs to the capture that it names, that names it, or that the
     record it names belongs to.  A record without a capture gets a row of its
     own, with a null capture.  Repeated records are kept once.
+
+    Names are matched first, without payloads.  A capture's own record, which is
+    the large one, then moves once: it already lies where its id puts it.
     """
-    records = records.where("record_id is not null").dropDuplicates(["record_id"])
-    links = records.select("record_id", F.col("type").isin(*CAPTURES).alias("main"), "concurrent_to")
+    records = records.where("record_id is not null")
+    main = F.col("type").isin(*CAPTURES)
+    links = stored(records.select("record_id", F.coalesce(main, F.lit(False)).alias("main"), "concurrent_to"), "links")
     named = links.select("record_id", "main", F.explode("concurrent_to").alias("other"))
     mains = links.where("main").select(F.col("record_id").alias("capture_id"))
     direct = (
@@ -172,21 +175,25 @@ def assemble(records: DataFrame) -> DataFrame:
         .groupBy("record_id")
         .agg(F.min("capture_id").alias("second"))
     )
-    own = F.when(F.col("type").isin(*CAPTURES), F.col("record_id"))
+    once = records.dropDuplicates(["record_id"])
+    record = F.struct(*[f.split()[0] for f in RECORD.split(", ")])
+    captures = once.where(main).select(F.col("record_id").alias("capture_id"), record.alias("capture"))
     placed = (
-        records.join(direct, "record_id", "left")
+        once.where(~F.coalesce(main, F.lit(False)))
+        .join(direct, "record_id", "left")
         .join(through, "record_id", "left")
-        .withColumn("capture_id", F.coalesce(own, "capture_id", "second", "record_id"))
+        .withColumn("capture_id", F.coalesce("capture_id", "second", "record_id"))
     )
-    record = F.struct(*[f.split()[0] for f in RECORD.split(", ")])
     of = lambda condition: F.sort_array(F.collect_list(F.when(condition, record)))
     kind = F.col("type")
-    return placed.groupBy("capture_id").agg(
-        F.get(of(kind.isin(*CAPTURES)), F.lit(0)).alias("capture"),
+    beside = placed.groupBy("capture_id").agg(
         of(kind == "request").alias("requests"),
         of(kind == "metadata").alias("metadata"),
-        of(~kind.isin(*CAPTURES, "request", "metadata")).alias("others"),
+        of(~F.coalesce(kind.isin("request", "metadata"), F.lit(False))).alias("others"),
     )
+    none = F.array().cast(beside.schema["requests"].dataType)
+    lists = [F.coalesce(name, none).alias(name) for name in ("requests", "metadata", "others")]
+    return captures.join(beside, "capture_id", "full").select("capture_id", "capture", *lists)
 
 
 def mark_revisits(pages: DataFrame, id: str, payload: str, least_bytes: int = 0) -> DataFrame:

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from strata.llm import warc
 from strata.llm.storage import new_folder
 
@@ -34,3 +36,18 @@ def test_revisits(spark):
     assert {r.id: r.first_id for r in marked.collect()} == {1: None, 2: None, 3: 1, 4: 2, 5: None}
     marked = warc.mark_revisits(spark.createDataFrame(rows, "id long, body binary"), "id", "body", least_bytes=2)
     assert all(r.first_id is None for r in marked.collect())
+
+
+def test_each_archive_is_read_by_its_own_task(spark):
+    record = ("urn:a", "metadata", None, None, None, None, b"x")
+    files = warc.write_archives(spark.createDataFrame([record] * 6, RECORD).repartition(6), new_folder(spark, "test-warc"))
+    tasks = warc.read_archives(files).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == files.count() > 1
+
+
+def test_no_records_and_records_without_a_type(spark):
+    odd = [("urn:x", None, None, None, ["urn:y"], None, None), (None, "response", None, None, None, None, b"x")]
+    complete = [(*row[:6], None, 0, row[6]) for row in odd]
+    [row] = warc.assemble(spark.createDataFrame(complete, warc.RECORD)).collect()
+    assert row.capture is None and row.requests == [] and [r.record_id for r in row.others] == ["urn:x"]
+    assert warc.assemble(spark.createDataFrame([], warc.RECORD)).collect() == []
