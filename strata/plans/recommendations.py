@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.numbering import running_by_key
 from strata.plans.warehouse import Warehouse
+from strata.session import checkpoint_dir
 
 #: The list of all products beside those of the categories (-1: products without a category).
 ALL, NO_CATEGORY = -2, -1
@@ -33,7 +34,8 @@ def recommend(bought: DataFrame, catalog: DataFrame, count: int = 10, prior: flo
     To skip what a customer already has, each list is read as far as ``count``
     places plus the number of its products that the customer bought.
     """
-    pairs = bought.distinct()
+    checkpoint_dir(bought.sparkSession)
+    pairs = bought.distinct().checkpoint()  # read by every step below
     products = (
         pairs.groupBy("ProductID").agg(F.count(F.lit(1)).alias("buyers"))
         .join(catalog, "ProductID", "left")
