@@ -65,3 +65,31 @@ def test_lone_pairs_at_the_threshold_are_found_beside_many_easy_ones(spark):
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
     found = ngram_join.near_duplicates(docs).where("doc_id < 1200 and n_links = 1").count() // 2
     assert found >= 0.985 * 600
+
+
+def test_rows_that_repeat_an_id_with_other_texts(spark):
+    a, b = (" ".join(f"{x}{k}" for k in range(60)) for x in "ab")
+    rows = [(1, a), (1, b), (2, b + " end"), (3, a + " end"), (4, a)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1), (1, 1, 2), (2, 1, 1), (3, 1, 2), (4, 1, 2)]
+
+
+def test_half_similar_texts_of_one_template_form_no_group(spark):
+    pick = random.Random(5)
+    base = [f"w{k}" for k in range(150)]
+    rows = [(i, " ".join([*base, *(f"own{i}-{k}" for k in range(75))])) for i in range(300)]
+    rows.append((300, rows[7][1] + " end"))
+    pick.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = ngram_join._classes(docs.withColumnRenamed("doc_id", "id"), 5)[1]
+    units = ngram_join._meetings(classes, 0.8).groupBy("unit", "trie").count()
+    assert units.where("trie < 0").count() <= 1 and units.agg({"count": "max"}).first()[0] < 100
+    linked = {r.doc_id: (r.class_id, r.n_links) for r in ngram_join.near_duplicates(docs).where("n_links > 0").collect()}
+    assert linked == {7: (7, 1), 300: (7, 1)}
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_partitioning_changes_nothing(spark, parts):
+    rows = documents()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+    assert {r.doc_id: (r.class_id, r.n_links) for r in ngram_join.near_duplicates(docs).collect()} == brute_force(rows)
