@@ -88,16 +88,23 @@ SELECT DISTINCT {', '.join(f'{_trim(c)} AS {c}' for c in S.CUSTOMER_COLUMNS)}
 FROM raw.v_customers
 WHERE {_trim('CustomerID')} <> '' AND {_trim('CompanyName')} <> ''"""
 
-V_ORDERS_CLEAN = f"""
-SELECT DISTINCT {', '.join(_clean_order(c) for c in S.ORDER_COLUMNS)}
-FROM raw.v_orders
-WHERE OrderID IS NOT NULL AND {_trim('CustomerID')} <> '' AND {_date('OrderDate')} IS NOT NULL"""
-
-#: Equal lines share their OrderID, so one shuffle on it serves the later join as well.
-V_ORDER_DETAILS_CLEAN = """
-SELECT DISTINCT * FROM (
-  SELECT /*+ REPARTITION(OrderID) */ * FROM raw.v_order_details
-  WHERE OrderID IS NOT NULL AND ProductID IS NOT NULL AND Quantity > 0)"""
+
+def _distinct_by_order(columns: list[str], rows: str) -> str:
+    """Rows without repeats, as :func:`strata.operators.cleaning.distinct_rows_by_key` on OrderID."""
+    return f"""
+SELECT {', '.join(columns)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {', '.join(columns)} ORDER BY OrderID) AS copy FROM ({rows}))
+WHERE copy = 1"""
+
+
+V_ORDERS_CLEAN = _distinct_by_order(S.ORDER_COLUMNS, f"""
+    SELECT /*+ REPARTITION(OrderID) */ {', '.join(_clean_order(c) for c in S.ORDER_COLUMNS)}
+    FROM raw.v_orders
+    WHERE OrderID IS NOT NULL AND {_trim('CustomerID')} <> '' AND {_date('OrderDate')} IS NOT NULL""")
+
+V_ORDER_DETAILS_CLEAN = _distinct_by_order(S.ORDER_DETAIL_COLUMNS, """
+    SELECT /*+ REPARTITION(OrderID) */ * FROM raw.v_order_details
+    WHERE OrderID IS NOT NULL AND ProductID IS NOT NULL AND Quantity > 0""")
 
 V_DIM_CUSTOMER = f"SELECT DISTINCT {', '.join(S.CUSTOMER_COLUMNS)} FROM silver.v_customers_clean"
 

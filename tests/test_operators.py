@@ -248,3 +248,13 @@ def test_components_of_a_long_chain(spark):
     memberships = spark.createDataFrame(links, "id long, attr string")
     got = components(spark.range(300), memberships, "id").select("component").distinct().collect()
     assert [r.component for r in got] == [0]
+
+
+def test_distinct_rows_by_key_keeps_what_distinct_rows_keeps(spark):
+    from strata.operators.cleaning import distinct_rows, distinct_rows_by_key
+
+    rows = [(1, "a", None), (1, "a", None), (1, "A ", None), (1, "a", 2.5), (2, "a", None), (2, None, None), (2, None, None)]
+    df = spark.createDataFrame(rows, "id long, name string, price double")
+    for case_blind in (False, True):
+        expected = distinct_rows(df, case_blind).collect()
+        assert sorted(distinct_rows_by_key(df, "id", case_blind).collect(), key=str) == sorted(expected, key=str)

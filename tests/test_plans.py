@@ -84,3 +84,10 @@ def test_current_fact_reads_only_the_order_columns_it_needs(spark, sf_small):
     assert order_scans
     for schema in order_scans:
         assert "ShipName" not in schema and "ShipAddress" not in schema and "RequiredDate" not in schema
+
+
+def test_repeats_and_orphans_are_found_by_sorting(spark, sf_small):
+    # Hash tables of whole rows and a broadcast of all order IDs grow with the tables.
+    text = plan_text(quality.orphan_order_lines(spark, sf_small))
+    assert "SortMergeJoin LeftAnti" in text
+    assert "HashAggregate" not in text and "BroadcastExchange" not in text
