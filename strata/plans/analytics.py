@@ -263,8 +263,11 @@ def customer_churn_propensity(spark: SparkSession, root: str, horizon_days: int
         F.any_value("OrderDate").alias("OrderDate"),
         F.sum("LineAmount").alias("net"),
     )
+    # Both fits and the scores read the orders several times, so they are totalled once.
+    checkpoint_dir(spark)
+    orders = orders.checkpoint()
     history = C.scd2_customer_history(spark, root)
-    score_day = day_after_latest_order(fact)
+    score_day = day_after_latest_order(orders)
     cutoff = F.date_sub(score_day, horizon_days)
     train = churn_features(orders, history, cutoff)
     later = orders.where((F.col("OrderDate") >= cutoff) & (F.col("OrderDate") < score_day)).select("CustomerID").distinct()

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from strata.plans import customers, incremental, layers, quality, reports
+from strata.plans import analytics, customers, incremental, layers, quality, reports
 from strata.sources import landing as L
 
 
@@ -91,3 +91,8 @@ def test_repeats_and_orphans_are_found_by_sorting(spark, sf_small):
     text = plan_text(quality.orphan_order_lines(spark, sf_small))
     assert "SortMergeJoin LeftAnti" in text
     assert "HashAggregate" not in text and "BroadcastExchange" not in text
+
+
+def test_churn_scores_read_the_totalled_orders(spark, sf_small):
+    text = plan_text(analytics.customer_churn_propensity(spark, sf_small))
+    assert "customer_snapshots.parquet" in text and "order_lines.parquet" not in text
