@@ -95,4 +95,4 @@ def test_repeats_and_orphans_are_found_by_sorting(spark, sf_small):
 
 def test_churn_scores_read_the_totalled_orders(spark, sf_small):
     text = plan_text(analytics.customer_churn_propensity(spark, sf_small))
-    assert "customer_snapshots.parquet" in text and "order_lines.parquet" not in text
+    assert "frequency" in text and "Quantity" not in text  # no sales line is read again
