@@ -1,6 +1,7 @@
 import random
 
 from strata.llm import line_dedup
+from strata.llm.storage import stored
 
 
 def without_repeats(rows):
@@ -58,6 +59,22 @@ def test_members_of_a_large_group_of_similar_lines(spark):
     assert {r.doc_id: r.text for r in got.collect()} == without_repeats(rows) == {0: rows[0][1]}
 
 
+def test_pairs_grow_with_the_lines_of_a_group_and_not_with_their_square(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, name):
+        table = stored(df, name)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    # Every line shares 19 of its 20 words with the first one, and 18 with most others.
+    lines = [[f"new{i}" if i and k == i % 20 else f"w{k}" for k in range(20)] for i in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    assert [r.doc_id for r in line_dedup.remove_repeated_lines(docs).collect()] == [0]
+    assert max(sizes) <= 400 * 5  # five prefix words each
+
+
 def test_scripts_without_spaces(spark):
     rows = [(1, "今天天气很好我们去公园散步吧"), (2, "今天天气很好我们去公园散步吧"), (3, "明天可能会下雨所以带上雨伞"), (4, "今天天气很好我们去公园散步吧！")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "7 as n_removed")
